@@ -8,8 +8,9 @@ and returns the lazy result; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plantwatch.operators import conform, summaries
+from plantwatch.operators import breakdowns, conform, dashboard, profiling, summaries
 from plantwatch.sources.tables import read_observations
 
 
@@ -48,3 +49,209 @@ def criticality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 50 rows of the equipment summary in key order."""
     return summaries.summary_preview(summaries.equipment_summary(_silver(spark, data_dir)))
+
+
+# --- Profiling of the raw observations ---------------------------------------
+
+
+def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeatable sample: first 10 raw rows ordered by all columns."""
+    return profiling.sample_rows(read_observations(spark, data_dir), 10)
+
+
+def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, name, type and nullability of each observation column."""
+    return profiling.schema_report(spark, read_observations(spark, data_dir))
+
+
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total raw observation rows."""
+    return read_observations(spark, data_dir).agg(F.count(F.lit(1)).alias("total_rows"))
+
+
+def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per non-empty input partition of the observation scan."""
+    return profiling.partition_profile(read_observations(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs per raw column in one wide row."""
+    return profiling.null_counts(read_observations(spark, data_dir))
+
+
+def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, distinct and repeated whole rows."""
+    return profiling.duplicate_rows(read_observations(spark, data_dir))
+
+
+def id_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct sensor and equipment IDs."""
+    return profiling.id_cardinality(read_observations(spark, data_dir))
+
+
+def _freq(*keys: str, sort: bool = True):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return profiling.frequencies(read_observations(spark, data_dir), *keys, sort=sort)
+
+    return job
+
+
+observations_per_sensor = _freq("sensor_id")
+observations_per_sensor.__doc__ = "Raw observations per sensor ID, sorted."
+observations_per_equipment = _freq("equipment_id")
+observations_per_equipment.__doc__ = "Raw observations per equipment ID, sorted."
+equipment_criticality_counts = _freq("equipment_id", "equipment_criticality")
+equipment_criticality_counts.__doc__ = "Rows per (equipment, criticality) pair."
+fault_status_counts = _freq("fault_status", sort=False)
+fault_status_counts.__doc__ = "Rows per fault status text."
+failure_type_counts = _freq("failure_type", sort=False)
+failure_type_counts.__doc__ = "Rows per failure type text."
+fault_status_by_failure_type = _freq("fault_status", "failure_type")
+fault_status_by_failure_type.__doc__ = "Contingency of fault status against failure type."
+fault_by_trigger = _freq("fault_detected", "predictive_maintenance_trigger")
+fault_by_trigger.__doc__ = "Contingency of fault indicator against maintenance trigger."
+failure_type_by_trigger = _freq("failure_type", "predictive_maintenance_trigger")
+failure_type_by_trigger.__doc__ = "Contingency of failure type against maintenance trigger."
+fault_indicator_domain = _freq("fault_detected", sort=False)
+fault_indicator_domain.__doc__ = "Rows per value of the fault indicator."
+trigger_indicator_domain = _freq("predictive_maintenance_trigger", sort=False)
+trigger_indicator_domain.__doc__ = "Rows per value of the maintenance trigger."
+
+
+def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed descriptive statistics of eight numeric Silver measures."""
+    return profiling.numeric_summary(_silver(spark, data_dir))
+
+
+def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value counts of eight categorical Silver columns in one long table."""
+    return profiling.categorical_profile(_silver(spark, data_dir))
+
+
+# --- Dashboard figures --------------------------------------------------------
+
+
+def _a1(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.equipment_summary(_silver(spark, data_dir))
+
+
+def _a2(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.failure_summary(_silver(spark, data_dir))
+
+
+def kpi_total_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet fault total."""
+    return dashboard.kpi_total_faults(_a1(spark, data_dir))
+
+
+def kpi_maintenance_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet maintenance trigger total."""
+    return dashboard.kpi_maintenance_triggers(_a1(spark, data_dir))
+
+
+def kpi_average_fault_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean per-equipment fault rate and pooled fault rate."""
+    return dashboard.kpi_average_fault_rate(_a1(spark, data_dir))
+
+
+def kpi_average_maintenance_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of per-equipment average maintenance costs."""
+    return dashboard.kpi_average_maintenance_cost(_a1(spark, data_dir))
+
+
+def criticality_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet KPIs restricted to High-criticality equipment."""
+    return dashboard.criticality_slice(_a1(spark, data_dir), ["High"])
+
+
+def faults_by_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faults per equipment, highest first."""
+    return dashboard.faults_by_equipment(_a1(spark, data_dir))
+
+
+def failure_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and percentage share per failure type."""
+    return dashboard.failure_type_distribution(_a2(spark, data_dir))
+
+
+def cost_by_criticality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean per-equipment maintenance cost per criticality."""
+    return dashboard.cost_by_criticality(_a1(spark, data_dir))
+
+
+def repair_time_by_failure_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average repair time per failure type."""
+    return dashboard.failure_measure(_a2(spark, data_dir), "avg_repair_time_hours")
+
+
+def vibration_by_failure_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average vibration per failure type."""
+    return dashboard.failure_measure(_a2(spark, data_dir), "avg_vibration_ms2")
+
+
+def temperature_by_failure_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average temperature per failure type."""
+    return dashboard.failure_measure(_a2(spark, data_dir), "avg_temperature_c")
+
+
+def triggers_by_failure_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintenance triggers per failure type."""
+    return dashboard.failure_measure(_a2(spark, data_dir), "maintenance_triggers")
+
+
+# --- Breakdowns ----------------------------------------------------------------
+
+
+def maintenance_cost_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense rank by average maintenance cost within each criticality."""
+    return breakdowns.maintenance_cost_rank(_a1(spark, data_dir))
+
+
+def top_fault_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 equipment by faulty readings."""
+    return breakdowns.top_fault_equipment(_silver(spark, data_dir), 10)
+
+
+def fault_rate_by_external_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fault rate per listed external factor."""
+    return breakdowns.fault_rate_by_external_factor(_silver(spark, data_dir))
+
+
+def fault_rate_by_operational_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fault rate and triggers per operational status."""
+    return breakdowns.fault_rate_by_operational_status(_silver(spark, data_dir))
+
+
+def fault_totals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, faults and triggers by criticality and failure type with subtotals."""
+    return breakdowns.fault_totals_rollup(_silver(spark, data_dir))
+
+
+def criticality_failure_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per criticality pivoted by published failure type."""
+    return breakdowns.criticality_failure_pivot(_silver(spark, data_dir))
+
+
+def fault_density_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faults and equipment per 50 x 50 site-grid cell."""
+    return breakdowns.fault_density_by_location(_silver(spark, data_dir), 50)
+
+
+def sensor_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations between eight numeric measures."""
+    return breakdowns.sensor_correlation_matrix(_silver(spark, data_dir))
+
+
+def temperature_difference_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per equipment: mean, minimum and maximum of temperature above ambient."""
+    return breakdowns.temperature_difference_summary(_silver(spark, data_dir))
+
+
+def approx_distinct_sensors_per_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct sensors per equipment."""
+    return breakdowns.approx_distinct_sensors_per_equipment(_silver(spark, data_dir))
+
+
+def approx_vibration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate vibration median, p90 and p99 per failure type."""
+    return breakdowns.approx_vibration_quantiles(_silver(spark, data_dir))
