@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantwatch.operators import breakdowns, conform, dashboard, profiling, summaries
-from plantwatch.sources.tables import read_observations
+from plantwatch.sources import csv_lines
+from plantwatch.sources.tables import read_csv_lines, read_observations
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,3 +256,36 @@ def approx_distinct_sensors_per_equipment(spark: SparkSession, data_dir: str) ->
 def approx_vibration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate vibration median, p90 and p99 per failure type."""
     return breakdowns.approx_vibration_quantiles(_silver(spark, data_dir))
+
+
+# --- Landed CSV lines ----------------------------------------------------------
+
+
+def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed CSV data lines parsed by position into the 27 typed columns."""
+    return csv_lines.scan_typed(read_csv_lines(spark, data_dir))
+
+
+def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Narrowest type per CSV position, with the first landed header's names."""
+    return csv_lines.inferred_types(read_csv_lines(spark, data_dir))
+
+
+def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data lines with a wrong field count or unparsable cells."""
+    return csv_lines.malformed_lines(read_csv_lines(spark, data_dir))
+
+
+def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header line of each landed file against the export header."""
+    return csv_lines.header_check(read_csv_lines(spark, data_dir))
+
+
+def repeated_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files whose content repeats an earlier delivery."""
+    return csv_lines.repeated_files(read_csv_lines(spark, data_dir))
+
+
+def late_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day: data lines, late lines and lines without a parsable time."""
+    return csv_lines.late_rows(read_csv_lines(spark, data_dir), 24)
