@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantwatch.operators import breakdowns, conform, dashboard, profiling, summaries
+from plantwatch.operators import breakdowns, conform, dashboard, profiling, quality, summaries
+from plantwatch.plans import quality_gate
+from plantwatch.plans.workspace import new_output_root
 from plantwatch.sources import csv_lines
-from plantwatch.sources.tables import read_csv_lines, read_observations
+from plantwatch.sources.tables import read_csv_lines, read_observations, read_registry
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,3 +291,48 @@ def repeated_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day: data lines, late lines and lines without a parsable time."""
     return csv_lines.late_rows(read_csv_lines(spark, data_dir), 24)
+
+
+# --- Data quality ----------------------------------------------------------------
+
+
+def quality_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows failing each of the six Silver quality rules."""
+    return quality.rule_violations(_silver(spark, data_dir))
+
+
+def quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write valid and quarantined Silver rows; return the quarantine as written."""
+    path = new_output_root(spark, "quarantine_split")
+    schema = quality_gate.write_quarantine_split(_silver(spark, data_dir), path)
+    return quality_gate.read_gate(spark, path, schema, valid=False)
+
+
+def criticality_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equipment reported with more than one criticality."""
+    return quality.criticality_conflicts(_silver(spark, data_dir))
+
+
+def fault_status_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fault status text against the fault indicator."""
+    return quality.fault_status_consistency(_silver(spark, data_dir))
+
+
+def equipment_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equipment IDs spelled several ways."""
+    return quality.equipment_id_variants(_silver(spark, data_dir))
+
+
+def registry_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed equipment reconciled with the asset register."""
+    return quality.registry_conformance(_silver(spark, data_dir), read_registry(spark, data_dir))
+
+
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row, fault and trigger totals of Silver against the Gold outputs."""
+    return quality.layer_reconciliation(_silver(spark, data_dir), spark)
+
+
+def dedup_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct Silver rows."""
+    return quality.dedup_observations(_silver(spark, data_dir))
