@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantwatch.operators import breakdowns, conform, dashboard, profiling, quality, summaries
+from plantwatch.operators import (
+    breakdowns,
+    conform,
+    dashboard,
+    profiling,
+    quality,
+    reliability,
+    summaries,
+)
 from plantwatch.plans import quality_gate
 from plantwatch.plans.workspace import new_output_root
 from plantwatch.sources import csv_lines
@@ -336,3 +344,56 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct Silver rows."""
     return quality.dedup_observations(_silver(spark, data_dir))
+
+
+# --- Time series and reliability --------------------------------------------------
+
+
+def daily_equipment_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily readings, faults, mean and peak measures per equipment."""
+    return reliability.daily_equipment_trends(_silver(spark, data_dir))
+
+
+def monthly_fault_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly fault rate per criticality."""
+    return reliability.monthly_fault_rate(_silver(spark, data_dir))
+
+
+def mean_time_between_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hours between distinct fault times per equipment."""
+    return reliability.mean_time_between_faults(_silver(spark, data_dir))
+
+
+def days_since_last_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest maintenance and days to the latest reading per equipment."""
+    return reliability.days_since_last_maintenance(_silver(spark, data_dir))
+
+
+def equipment_health_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest reading per equipment."""
+    return reliability.equipment_health_snapshot(_silver(spark, data_dir))
+
+
+def fault_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of consecutive faulty reading times per equipment."""
+    return reliability.fault_streaks(_silver(spark, data_dir))
+
+
+def sensor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps of more than 24 hours between consecutive readings of a sensor."""
+    return reliability.sensor_reporting_gaps(_silver(spark, data_dir), 24.0)
+
+
+def sensor_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last reading, readings and equipment per sensor."""
+    return reliability.sensor_first_last_seen(_silver(spark, data_dir))
+
+
+def rolling_vibration_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings far from the same sensor's previous 24 hours of vibration."""
+    return reliability.rolling_vibration_zscores(_silver(spark, data_dir), 24, 5, 3.0)
+
+
+def equipment_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of each equipment's reported criticality."""
+    return reliability.equipment_attribute_history(_silver(spark, data_dir))

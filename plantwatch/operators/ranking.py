@@ -1,16 +1,18 @@
 """Ranking within groups without sending a whole group to one task.
 
 A window partitioned by a low-cardinality key (criticality, say) puts every
-row of a key into a single task. ``dense_rank_within`` instead range-partitions
-the distinct (group, value) pairs into balanced, ordered slices, ranks each
-slice locally, and adds per-slice offsets taken from a small table of counts.
+row of a key into a single task. ``dense_rank_within`` ranks the distinct
+(group, value) pairs with ``sequences.sequence_index``, which works on
+balanced range slices, and joins the ranks back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantwatch.operators.sequences import sequence_index
+
 
 def dense_rank_within(
     df: DataFrame,
@@ -18,49 +20,17 @@ def dense_rank_within(
     value_col: str,
     rank_col: str = "rank",
     descending: bool = True,
-    num_slices: int | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: dense rank of ``value_col`` within ``group_col`` (NULL group allowed).
 
     Rows with a NULL value get a NULL rank. Equal values share a rank.
     """
-    spark = df.sparkSession
-    n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    g, v = F.col(group_col), F.col(value_col)
-    value_order = v.desc() if descending else v.asc()
-
+    v = F.col(value_col)
     pairs = df.select(group_col, value_col).where(v.isNotNull()).distinct()
-    sliced = pairs.repartitionByRange(n, g.asc_nulls_first(), value_order).withColumn(
-        "_slice", F.spark_partition_id()
-    )
-    local = sliced.withColumn(
-        "_local",
-        F.row_number().over(Window.partitionBy("_slice", group_col).orderBy(value_order)),
-    )
-    counts = local.groupBy("_slice", group_col).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy(group_col)
-                .orderBy("_slice")
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("_slice", group_col, "_offset")
-    ranked = local.alias("l").join(
-        offsets.alias("o"),
-        (F.col("l._slice") == F.col("o._slice"))
-        & F.col(f"l.{group_col}").eqNullSafe(F.col(f"o.{group_col}")),
-    ).select(
-        F.col(f"l.{group_col}").alias(group_col),
-        F.col(f"l.{value_col}").alias(value_col),
-        (F.col("l._local") + F.col("o._offset")).cast("int").alias(rank_col),
-    )
+    ranked = sequence_index(pairs, [group_col], [v.desc() if descending else v.asc()], rank_col)
     return df.alias("d").join(
         ranked.alias("r"),
         F.col(f"d.{group_col}").eqNullSafe(F.col(f"r.{group_col}"))
         & (F.col(f"d.{value_col}") == F.col(f"r.{value_col}")),
         "left",
-    ).select("d.*", F.col(f"r.{rank_col}"))
+    ).select("d.*", F.col(f"r.{rank_col}").cast("int").alias(rank_col))
