@@ -14,6 +14,7 @@ from plantwatch.operators import (
     breakdowns,
     conform,
     dashboard,
+    dependencies,
     profiling,
     quality,
     reliability,
@@ -397,3 +398,23 @@ def rolling_vibration_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 def equipment_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity intervals of each equipment's reported criticality."""
     return reliability.equipment_attribute_history(_silver(spark, data_dir))
+
+
+# --- Dependency graph of the asset register ---------------------------------------
+
+
+def dependency_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root, depth, dangling end and cycles of each registered dependency chain."""
+    return dependencies.dependency_roots(read_registry(spark, data_dir))
+
+
+def downstream_equipment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equipment depending on each registered equipment, and their faults."""
+    return dependencies.downstream_equipment_counts(
+        read_registry(spark, data_dir), _silver(spark, data_dir)
+    )
+
+
+def dependency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of the dependency graph."""
+    return dependencies.dependency_groups(read_registry(spark, data_dir))

@@ -32,3 +32,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_output_root(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{_SUBDIR}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Used to cut lineage between rounds of iterative jobs. Unlike an RDD
+    checkpoint, the read-back plan carries the real file size as its statistics,
+    so repeated self-joins do not compound the optimizer's size estimates.
+    """
+    spark = df.sparkSession
+    path = new_output_root(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
