@@ -20,7 +20,7 @@ from plantwatch.operators import (
     reliability,
     summaries,
 )
-from plantwatch.plans import quality_gate
+from plantwatch.plans import incremental, quality_gate, refresh
 from plantwatch.plans.workspace import new_output_root
 from plantwatch.sources import csv_lines
 from plantwatch.sources.tables import read_csv_lines, read_observations, read_registry
@@ -418,3 +418,49 @@ def downstream_equipment_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def dependency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of the dependency graph."""
     return dependencies.dependency_groups(read_registry(spark, data_dir))
+
+
+# --- Batch refreshes and incremental maintenance -------------------------------------
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed CSV to Silver and Gold with all outputs written; returns the criticality report."""
+    root = new_output_root(spark, "full_refresh")
+    return refresh.full_refresh(spark, read_csv_lines(spark, data_dir), root)
+
+
+def silver_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed observations to Silver and Gold; returns the equipment summary as written."""
+    root = new_output_root(spark, "silver_gold_refresh")
+    return refresh.silver_gold_refresh(spark, read_observations(spark, data_dir), root)
+
+
+def partitioned_silver_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver written partitioned by UTC observation date; rows per partition as read back."""
+    path = new_output_root(spark, "partitioned_silver")
+    silver = _silver(spark, data_dir)
+    incremental.write_partitioned_silver(silver, path)
+    table = incremental.read_partitioned_silver(spark, path, silver.schema)
+    return incremental.partition_row_counts(table)
+
+
+def latest_observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines merged into a Silver table keyed by sensor and time; the latest line wins."""
+    path = new_output_root(spark, "latest_observation_upsert")
+    return incremental.upsert_latest(spark, read_csv_lines(spark, data_dir), path)
+
+
+def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equipment summary kept as per-key sums, merged one UTC day at a time.
+
+    The days are merged in two passes and the first pass is then offered again,
+    which the batch log turns into a no-op.
+    """
+    store = incremental.GoldStore(spark, new_output_root(spark, "gold_incremental_merge"))
+    silver = _silver(spark, data_dir)
+    ids = incremental.batch_ids(silver)
+    half = len(ids) // 2
+    store.merge(silver, ids[:half])
+    store.merge(silver, ids[half:])
+    store.merge(silver, ids[:half])
+    return store.summary()
