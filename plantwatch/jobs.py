@@ -23,7 +23,15 @@ from plantwatch.operators import (
 from plantwatch.plans import incremental, quality_gate, refresh
 from plantwatch.plans.workspace import new_output_root
 from plantwatch.sources import csv_lines
-from plantwatch.sources.tables import read_csv_lines, read_observations, read_registry
+from plantwatch.sources.tables import (
+    CSV_LINES,
+    OBSERVATIONS,
+    read_csv_lines,
+    read_observations,
+    read_registry,
+    stream_table,
+)
+from plantwatch.streaming import jobs as streams
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -464,3 +472,59 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store.merge(silver, ids[half:])
     store.merge(silver, ids[:half])
     return store.summary()
+
+
+# --- Streaming ------------------------------------------------------------------------
+
+
+def incremental_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines streamed into an append-only Silver table; the table as it stands after."""
+    root = new_output_root(spark, "incremental_silver_stream")
+    lines = stream_table(spark, data_dir, CSV_LINES, max_files_per_trigger=1)
+    streams.ingest_silver(lines, f"{root}/silver", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/silver")
+
+
+def streaming_equipment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equipment summary maintained by a complete-mode stream; the table after the stream."""
+    root = new_output_root(spark, "streaming_equipment_summary")
+    streams.complete_gold(
+        stream_table(spark, data_dir, OBSERVATIONS),
+        summaries.EQUIPMENT_KEYS,
+        streams.equipment_summary_from_sums,
+        f"{root}/gold",
+        f"{root}/checkpoint",
+    )
+    return spark.read.parquet(f"{root}/gold").orderBy(
+        F.col("equipment_id").asc_nulls_first(), F.col("equipment_criticality").asc_nulls_first()
+    )
+
+
+def streaming_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure summary maintained by a complete-mode stream; the table after the stream."""
+    root = new_output_root(spark, "streaming_failure_summary")
+    streams.complete_gold(
+        stream_table(spark, data_dir, OBSERVATIONS),
+        ["failure_type"],
+        streams.failure_summary_from_sums,
+        f"{root}/gold",
+        f"{root}/checkpoint",
+    )
+    return spark.read.parquet(f"{root}/gold").orderBy(F.col("failure_type").asc_nulls_first())
+
+
+def hourly_fault_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly readings, faults and triggers per equipment from an event-time stream."""
+    root = new_output_root(spark, "hourly_fault_windows_stream")
+    silver = conform.silver_table(stream_table(spark, data_dir, OBSERVATIONS))
+    streams.windows_to_changelog(
+        streams.hourly_windows(silver, "90 days"), f"{root}/changes", f"{root}/checkpoint"
+    )
+    return streams.current_windows(spark, f"{root}/changes")
+
+
+def stream_dedup_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations de-duplicated as they stream in; the table after the stream."""
+    root = new_output_root(spark, "stream_dedup_observations")
+    streams.dedup_stream(stream_table(spark, data_dir, OBSERVATIONS), f"{root}/table", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/table")

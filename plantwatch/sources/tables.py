@@ -34,3 +34,27 @@ def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The equipment asset register, one row per equipment."""
     return read_table(spark, data_dir, REGISTRY)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table as a file stream: new Parquet files under it are picked up as they land.
+
+    Files are taken oldest first (by modification time), so a landing folder is
+    read in arrival order. A table stored as one file is streamed from its
+    folder with a file-name filter.
+    """
+    path = table_path(data_dir, table)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, path):
+        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
+    return reader.parquet(path)
