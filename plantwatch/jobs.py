@@ -15,6 +15,7 @@ from plantwatch.operators import (
     conform,
     dashboard,
     dependencies,
+    learning,
     profiling,
     quality,
     reliability,
@@ -528,3 +529,21 @@ def stream_dedup_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_output_root(spark, "stream_dedup_observations")
     streams.dedup_stream(stream_table(spark, data_dir, OBSERVATIONS), f"{root}/table", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/table")
+
+
+# --- Learned jobs ------------------------------------------------------------------------
+
+
+def fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fault probability for readings after the time cut-off, from a model trained before it."""
+    return learning.fault_classifier(_silver(spark, data_dir))
+
+
+def trigger_leakage_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ROC AUC of trigger models without and with failure type."""
+    return learning.trigger_leakage_model(_silver(spark, data_dir))
+
+
+def equipment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means clusters of equipment reading profiles."""
+    return learning.equipment_clusters(_silver(spark, data_dir), 4)
