@@ -158,26 +158,39 @@ def fault_density_by_location(silver: DataFrame, cell: int = 50) -> DataFrame:
 
 
 def sensor_correlation_matrix(silver: DataFrame, columns: list[str] = NUMERIC_MEASURES) -> DataFrame:
-    """Pearson correlation and pair count for every pair of measures, in one pass."""
+    """Pearson correlation and pair count for every pair of measures, in one pass.
+
+    Each row is unfolded into one (pair, x, y) row per pair inside the scan
+    stage and aggregated per pair, so the shuffle carries one partial
+    aggregate per pair and partition.
+    """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [
-            F.count_if(both).cast("bigint").alias(f"n{i}"),
-            F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"r{i}"),
-        ]
-    wide = silver.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(a).alias("col_a"),
-            F.lit(b).alias("col_b"),
-            F.col(f"n{i}").alias("pairs"),
-            F.when(F.isnan(F.col(f"r{i}")), None).otherwise(F.col(f"r{i}")).alias("correlation"),
+    long = silver.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(a).alias("col_a"),
+                        F.lit(b).alias("col_b"),
+                        F.lit(i).alias("pair"),
+                        F.col(a).cast("double").alias("x"),
+                        F.col(b).cast("double").alias("y"),
+                    )
+                    for i, (a, b) in enumerate(pairs)
+                ]
+            )
         )
-        for i, (a, b) in enumerate(pairs)
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    )
+    r = F.corr("x", "y")
+    return (
+        long.groupBy("pair", "col_a", "col_b")
+        .agg(
+            F.count_if(F.col("x").isNotNull() & F.col("y").isNotNull()).cast("bigint").alias("pairs"),
+            F.when(F.isnan(r), None).otherwise(r).alias("correlation"),
+        )
+        .orderBy("pair")
+        .select("col_a", "col_b", "pairs", "correlation")
+    )
 
 
 def temperature_difference_summary(silver: DataFrame) -> DataFrame:

@@ -26,9 +26,23 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, OBSERVATIONS)
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin a scan with fewer input splits than cores across all of them.
+
+    Parsing text is CPU-bound; a source that lands as a few large files would
+    otherwise be parsed by a few tasks. Inputs that already have enough splits
+    (the normal case for a large landing zone) are left alone, so no shuffle
+    is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed CSV export lines: file_path, line_no, line, landed_at."""
-    return read_table(spark, data_dir, CSV_LINES)
+    return spread_over_cores(read_table(spark, data_dir, CSV_LINES))
 
 
 def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
