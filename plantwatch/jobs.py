@@ -15,6 +15,7 @@ from plantwatch.operators import (
     conform,
     dashboard,
     dependencies,
+    diagnostics,
     learning,
     profiling,
     quality,
@@ -547,3 +548,21 @@ def trigger_leakage_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def equipment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means clusters of equipment reading profiles."""
     return learning.equipment_clusters(_silver(spark, data_dir), 4)
+
+
+# --- Diagnostics ---------------------------------------------------------------------------
+
+
+def power_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per equipment whose power departs from voltage x current by over 10%."""
+    return diagnostics.power_consistency(_silver(spark, data_dir), 10.0)
+
+
+def maintenance_type_fault_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fault rate, repair time and cost per maintenance type and criticality."""
+    return diagnostics.maintenance_type_fault_rate(_silver(spark, data_dir))
+
+
+def voltage_glitch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voltage dropouts and glitches per equipment and day."""
+    return diagnostics.voltage_glitch_counts(_silver(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from plantwatch import jobs
-from plantwatch.operators import breakdowns, dashboard, profiling
+from plantwatch.operators import breakdowns, dashboard, diagnostics, profiling
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -48,6 +48,9 @@ CASES = [
     ("fault_density_by_location", breakdowns.FAULT_DENSITY_BY_LOCATION_SQL, True),
     ("sensor_correlation_matrix", breakdowns.SENSOR_CORRELATION_MATRIX_SQL, False),
     ("temperature_difference_summary", breakdowns.TEMPERATURE_DIFFERENCE_SUMMARY_SQL, True),
+    ("power_consistency", diagnostics.POWER_CONSISTENCY_SQL, True),
+    ("maintenance_type_fault_rate", diagnostics.MAINTENANCE_TYPE_FAULT_RATE_SQL, True),
+    ("voltage_glitch_counts", diagnostics.VOLTAGE_GLITCH_COUNTS_SQL, True),
 ]
 
 
