@@ -51,9 +51,10 @@ def registry_links(registry: DataFrame) -> DataFrame:
 def resolve_chains(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Per equipment: root, depth and dangling end of its chain, or that it runs into a cycle.
 
-    Columns: id, root, depth, dangling_end, cycle_bound, component. ``component``
-    is the root for chains that end, and the smallest ID on the cycle for
-    chains that run into one, so it names the connected group.
+    Columns: id, root, depth, dangling_end, cycle_bound, component, on_cycle.
+    ``component`` is the root for chains that end, and the smallest ID on the
+    cycle for chains that run into one, so it names the connected group;
+    ``on_cycle`` marks the members of a cycle itself.
     """
     roots = links.select(
         F.col("id").alias("anc"),
@@ -91,6 +92,7 @@ def resolve_chains(links: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.col("anc_dangling").alias("dangling_end"),
         F.lit(False).alias("cycle_bound"),
         F.col("anc").alias("component"),
+        F.lit(False).alias("on_cycle"),
     )
     cyclic_ids = flagged.where(~F.col("anc_is_root")).select("id")
     cyc = _cycle_components(links.join(cyclic_ids, "id"))
@@ -101,6 +103,7 @@ def resolve_chains(links: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.lit(False).alias("dangling_end"),
         F.lit(True).alias("cycle_bound"),
         "component",
+        "on_cycle",
     )
     return ends.unionByName(looped)
 
@@ -172,10 +175,7 @@ def downstream_equipment_counts(registry: DataFrame, silver: DataFrame, max_roun
     a cycle then reports the totals of its whole group.
     """
     links = registry_links(registry)
-    chains = resolve_chains(links)
-    comp = _cycle_components(
-        links.join(chains.where("cycle_bound").select("id"), "id")
-    )
+    comp = _cut(resolve_chains(links))
     reps = comp.where(F.col("on_cycle") & (F.col("id") == F.col("component"))).select(
         "id", F.lit(True).alias("_cut")
     )

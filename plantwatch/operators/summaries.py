@@ -103,9 +103,9 @@ def failure_summary(silver: DataFrame) -> DataFrame:
 
 SILVER_VIEW = "sensor_maintenance"
 
-# The criticality report as Spark SQL over the Silver view. The fault rate is
-# the exact decimal faults * 100 / records rounded half up to two places,
-# computed in whole numbers so that no intermediate rounding can move it.
+# The criticality report as Spark SQL over Silver (bound as ``{silver}``). The
+# fault rate is the exact decimal faults * 100 / records rounded half up to two
+# places, computed in whole numbers so that no intermediate rounding can move it.
 CRITICALITY_REPORT_SPARK_SQL = f"""
 SELECT
   equipment_criticality,
@@ -122,7 +122,7 @@ FROM (
          COUNT(*) AS total_records,
          SUM(CAST(fault_detected AS BIGINT)) AS total_faults,
          SUM(CAST(predictive_maintenance_trigger AS BIGINT)) AS maintenance_triggers
-  FROM {SILVER_VIEW}
+  FROM {{silver}}
   GROUP BY equipment_criticality
 )
 ORDER BY equipment_criticality ASC NULLS FIRST
@@ -135,9 +135,14 @@ def register_silver_view(silver: DataFrame, name: str = SILVER_VIEW) -> None:
 
 
 def criticality_report(spark: SparkSession, silver: DataFrame) -> DataFrame:
-    """SQL report per equipment_criticality: records, faults, decimal fault rate, triggers."""
+    """SQL report per equipment_criticality: records, faults, decimal fault rate, triggers.
+
+    Silver is also exposed as the session view ``sensor_maintenance`` for ad-hoc
+    SQL; the report itself binds the DataFrame directly, so concurrent jobs in
+    one session cannot see each other's view.
+    """
     register_silver_view(silver)
-    return spark.sql(CRITICALITY_REPORT_SPARK_SQL)
+    return spark.sql(CRITICALITY_REPORT_SPARK_SQL, silver=silver)
 
 
 def criticality_report_df(silver: DataFrame) -> DataFrame:
