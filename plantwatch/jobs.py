@@ -439,6 +439,48 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.full_refresh(spark, read_csv_lines(spark, data_dir), root)
 
 
+def silver_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver written as Parquet (replacing earlier output) and read back."""
+    root = new_output_root(spark, "silver_parquet_sink")
+    return refresh.write_parquet(_silver(spark, data_dir), refresh.RefreshPaths(root).silver)
+
+
+def equipment_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equipment summary written as Parquet and read back in key order."""
+    root = new_output_root(spark, "equipment_parquet_sink")
+    back = refresh.write_parquet(_a1(spark, data_dir), refresh.RefreshPaths(root).equipment)
+    return back.orderBy(*[F.col(k).asc_nulls_first() for k in summaries.EQUIPMENT_KEYS])
+
+
+def failure_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure summary written as Parquet and read back in key order."""
+    root = new_output_root(spark, "failure_parquet_sink")
+    back = refresh.write_parquet(_a2(spark, data_dir), refresh.RefreshPaths(root).failure)
+    return back.orderBy(F.col("failure_type").asc_nulls_first())
+
+
+def equipment_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equipment summary exported as one headered, sorted CSV file and read back."""
+    path = refresh.RefreshPaths(new_output_root(spark, "equipment_csv_export")).equipment_csv
+    a1 = _a1(spark, data_dir)
+    refresh.export_csv(a1, path, summaries.EQUIPMENT_KEYS)
+    return refresh.read_csv_export(spark, path, a1)
+
+
+def failure_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure summary exported as one headered, sorted CSV file and read back."""
+    path = refresh.RefreshPaths(new_output_root(spark, "failure_csv_export")).failure_csv
+    a2 = _a2(spark, data_dir)
+    refresh.export_csv(a2, path, ["failure_type"])
+    return refresh.read_csv_export(spark, path, a2)
+
+
+def silver_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver exposed to SQL as the session view sensor_maintenance, queried back."""
+    summaries.register_silver_view(_silver(spark, data_dir))
+    return spark.sql(f"SELECT * FROM {summaries.SILVER_VIEW}")
+
+
 def silver_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed observations to Silver and Gold; returns the equipment summary as written."""
     root = new_output_root(spark, "silver_gold_refresh")

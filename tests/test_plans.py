@@ -117,3 +117,18 @@ def test_gold_store_one_day_at_a_time(spark, small_dir):
     version = store.current_version()
     store.merge(silver, ids)
     assert store.current_version() == version
+
+
+@pytest.mark.parametrize("sink,job", [
+    ("silver_parquet_sink", "silver_table"),
+    ("equipment_parquet_sink", "equipment_summary"),
+    ("failure_parquet_sink", "failure_summary"),
+    ("equipment_csv_export", "equipment_summary"),
+    ("failure_csv_export", "failure_summary"),
+    ("silver_sql_view", "silver_table"),
+])
+def test_sinks_round_trip(spark, odd_dir, sink, job):
+    got = getattr(jobs, sink)(spark, odd_dir)
+    want = getattr(jobs, job)(spark, odd_dir)
+    assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in want.schema]
+    assert_same_rows(_rows(got), _rows(want))
