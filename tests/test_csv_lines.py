@@ -170,3 +170,59 @@ def test_inferred_types_and_late_rows_run(spark, request, which):
     assert [r.position for r in inf] == list(range(1, 28))
     late = jobs.late_row_counts(spark, d).collect()
     assert sum(r.data_lines for r in late) == jobs.csv_scan_typed(spark, d).count()
+
+
+def _py_kind(cell):
+    """Narrowest accepted type of one non-empty cell."""
+    if re.fullmatch(r"[+-]?[0-9]+", cell):
+        v = int(cell)
+        if -(2**31) <= v < 2**31:
+            return "int"
+        if -(2**63) <= v < 2**63:
+            return "bigint"
+        return "double"
+    if py_cell(cell, "double") is not None:
+        return "double"
+    if py_cell(cell, "date") is not None:
+        return "date"
+    if py_cell(cell, "timestamp") is not None:
+        return "timestamp"
+    return "string"
+
+
+def _merge(kinds):
+    if not kinds:
+        return "string"
+    if kinds <= {"int"}:
+        return "int"
+    if kinds <= {"int", "bigint"}:
+        return "bigint"
+    if kinds <= {"int", "bigint", "double"}:
+        return "double"
+    if kinds <= {"date"}:
+        return "date"
+    if kinds <= {"date", "timestamp"}:
+        return "timestamp"
+    return "string"
+
+
+@pytest.mark.parametrize("which", ["odd_dir", "small_dir"])
+def test_inferred_types_match_brute_force(spark, request, which):
+    d = request.getfixturevalue(which)
+    rows = read_csv_lines(spark, d).collect()
+    kinds = [set() for _ in range(27)]
+    first = min((r for r in rows if r.line_no == 1), key=lambda r: (r.landed_at, r.file_path))
+    for r in rows:
+        if r.line_no == 1 or re.fullmatch(r"\s*", r.line):
+            continue
+        fields = py_split(r.line)
+        head = fields[0][1:] if fields[0].startswith(BOM) else fields[0]
+        if head == EXPORT_HEADER[0]:
+            continue
+        for i, cell in enumerate(fields[:27]):
+            if cell != "":
+                kinds[i].add(_py_kind(cell))
+    header = py_split(first.line[1:] if first.line.startswith(BOM) else first.line)
+    want = [(i + 1, header[i] if i < len(header) else None, _merge(kinds[i])) for i in range(27)]
+    got = [(r.position, r.column_name, r.inferred_type) for r in jobs.csv_scan_inferred(spark, d).collect()]
+    assert got == want
