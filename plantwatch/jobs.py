@@ -558,13 +558,15 @@ def streaming_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_fault_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly readings, faults and triggers per equipment from an event-time stream."""
+    """Hourly readings, faults and triggers per equipment from an event-time stream.
+
+    Late readings are never dropped: each micro-batch appends per-window
+    partial counts and the table sums them.
+    """
     root = new_output_root(spark, "hourly_fault_windows_stream")
     silver = conform.silver_table(stream_table(spark, data_dir, OBSERVATIONS))
-    streams.windows_to_changelog(
-        streams.hourly_windows(silver, "90 days"), f"{root}/changes", f"{root}/checkpoint"
-    )
-    return streams.current_windows(spark, f"{root}/changes")
+    streams.window_partials_to_table(silver, f"{root}/partials", f"{root}/checkpoint")
+    return streams.current_windows(spark, f"{root}/partials")
 
 
 def stream_dedup_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,3 +99,31 @@ def test_stream_dedup_equals_distinct(spark, odd_dir):
     got = jobs.stream_dedup_observations(spark, odd_dir)
     want = read_observations(spark, odd_dir).distinct()
     assert_same_rows(_rows(got), _rows(want))
+
+
+def test_hourly_windows_keep_rows_later_than_any_watermark(spark):
+    import datetime as dt
+
+    from plantwatch.schema import OBSERVATION_SCHEMA
+
+    names = OBSERVATION_SCHEMA.fieldNames()
+
+    def row(eq, ts, fd):
+        d = dict.fromkeys(names)
+        d.update(equipment_id=eq, timestamp=ts, fault_detected=fd)
+        return tuple(d[n] for n in names)
+
+    land = tempfile.mkdtemp(prefix="late-")
+    out = tempfile.mkdtemp(prefix="late-out-")
+    new = dt.datetime(2025, 6, 1, 10, 30)
+    old = dt.datetime(2024, 1, 1, 10, 15)  # made-up reading 17 months late
+    spark.createDataFrame([row("E1", new, 1)], OBSERVATION_SCHEMA).write.parquet(land + "/a")
+    src = spark.readStream.schema(OBSERVATION_SCHEMA).option("maxFilesPerTrigger", 1).parquet(land + "/a")
+    streams.window_partials_to_table(conform.silver_table(src), out + "/p", out + "/ck")
+    spark.createDataFrame([row("E1", old, None), row("E1", new, 0)], OBSERVATION_SCHEMA).write.mode(
+        "append").parquet(land + "/a")
+    for _ in range(2):
+        src = spark.readStream.schema(OBSERVATION_SCHEMA).parquet(land + "/a")
+        streams.window_partials_to_table(conform.silver_table(src), out + "/p", out + "/ck")
+    got = [(r.window_start, r.readings, r.faults) for r in streams.current_windows(spark, out + "/p").collect()]
+    assert got == [(dt.datetime(2024, 1, 1, 10), 1, None), (dt.datetime(2025, 6, 1, 10), 2, 1)]
