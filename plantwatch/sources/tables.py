@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantwatch.schema import OBSERVATION_COLUMNS, RAW_EXPORT_SCHEMA
+
 OBSERVATIONS = "sensor_observations"
 CSV_LINES = "sensor_csv_lines"
 REGISTRY = "equipment_registry"
@@ -72,3 +74,24 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, max_files_per_t
     if _is_file(spark, path):
         return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
     return reader.parquet(path)
+
+
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """CSV export files (a folder or glob) as typed observations under the snake-case names.
+
+    Spark's CSV reader with the fixed 27-column export schema: the header line
+    is skipped and not matched, so fields bind by position; cells that do not
+    parse become NULL and the row is kept; short rows are padded with NULL and
+    extra fields dropped. Values keep their spaces, and only empty cells are
+    NULL (the word None stays text).
+    """
+    return (
+        spark.read.schema(RAW_EXPORT_SCHEMA)
+        .option("header", True)
+        .option("enforceSchema", True)
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+        .toDF(*OBSERVATION_COLUMNS)
+    )

@@ -226,3 +226,22 @@ def test_inferred_types_match_brute_force(spark, request, which):
     want = [(i + 1, header[i] if i < len(header) else None, _merge(kinds[i])) for i in range(27)]
     got = [(r.position, r.column_name, r.inferred_type) for r in jobs.csv_scan_inferred(spark, d).collect()]
     assert got == want
+
+
+def test_export_files_round_trip(spark, small_dir, tmp_path):
+    from collections import Counter
+
+    from plantwatch.sources.tables import read_export_files, read_observations
+
+    obs = read_observations(spark, small_dir)
+    out = str(tmp_path / "export")
+    (obs.toDF(*EXPORT_HEADER).write.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .csv(out))
+    back = read_export_files(spark, out)
+    assert back.columns == obs.columns
+    left, right = Counter(map(tuple, back.collect())), Counter(map(tuple, obs.collect()))
+    assert sum(left.values()) == sum(right.values())
+    # empty strings are written as "" and read back as NULL; nothing else may change
+    assert all("" in row for row in (right - left)), left - right
