@@ -165,50 +165,66 @@ def registry_conformance(silver: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def layer_reconciliation(silver: DataFrame, spark_session=None) -> DataFrame:
-    """Rows, faults and triggers in Silver against the three Gold outputs, per measure."""
-    spark = spark_session or silver.sparkSession
-    a1 = summaries.equipment_summary(silver)
-    a2 = summaries.failure_summary(silver)
-    a3 = summaries.criticality_report(spark, silver)
-
-    def totals(df: DataFrame, layer: str, rows: F.Column, faults: F.Column, triggers: F.Column) -> DataFrame:
-        return df.agg(
-            rows.cast("bigint").alias("rows"),
-            faults.cast("bigint").alias("faults"),
-            triggers.cast("bigint").alias("triggers"),
-        ).select(
-            F.lit(layer).alias("layer"),
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"))
-                        for m in ("rows", "faults", "triggers")
-                    ]
-                )
-            ),
-        )
+def _layer_totals(df: DataFrame, layer: str, rows: F.Column, faults: F.Column,
+                  triggers: F.Column) -> DataFrame:
+    """(layer, measure, value) rows for one layer: one small aggregate, unfolded."""
+    return df.agg(
+        rows.cast("bigint").alias("rows"),
+        faults.cast("bigint").alias("faults"),
+        triggers.cast("bigint").alias("triggers"),
+    ).select(
+        F.lit(layer).alias("layer"),
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"))
+                    for m in ("rows", "faults", "triggers")
+                ]
+            )
+        ),
+    )
+
+
+RECONCILED_LAYERS = ["silver", "equipment_summary", "failure_summary", "criticality_report"]
+
 
+def reconcile_layers(silver: DataFrame, a1: DataFrame, a2: DataFrame, a3: DataFrame) -> DataFrame:
+    """Rows, faults and triggers of Silver against given Gold outputs, one row per measure.
+
+    Pass the Gold tables as written to check a finished refresh: only Silver
+    is scanned in full, the Gold tables are small.
+    """
     long = (
-        totals(silver, "silver", F.count(F.lit(1)), sum_or_null("fault_detected"),
-               sum_or_null("predictive_maintenance_trigger"))
-        .unionByName(totals(a1, "equipment_summary", F.sum("total_observations"),
-                            F.sum("total_faults"), F.sum("maintenance_triggers")))
-        .unionByName(totals(a2, "failure_summary", F.sum("total_records"),
-                            F.sum("total_faults"), F.sum("maintenance_triggers")))
-        .unionByName(totals(a3, "criticality_report", F.sum("total_records"),
-                            F.sum("total_faults"), F.sum("maintenance_triggers")))
+        _layer_totals(silver, "silver", F.count(F.lit(1)), sum_or_null("fault_detected"),
+                      sum_or_null("predictive_maintenance_trigger"))
+        .unionByName(_layer_totals(a1, "equipment_summary", F.sum("total_observations"),
+                                   F.sum("total_faults"), F.sum("maintenance_triggers")))
+        .unionByName(_layer_totals(a2, "failure_summary", F.sum("total_records"),
+                                   F.sum("total_faults"), F.sum("maintenance_triggers")))
+        .unionByName(_layer_totals(a3, "criticality_report", F.sum("total_records"),
+                                   F.sum("total_faults"), F.sum("maintenance_triggers")))
     )
-    layers = ["silver", "equipment_summary", "failure_summary", "criticality_report"]
     wide = long.groupBy("measure").agg(
-        *[F.max(F.when(F.col("layer") == layer, F.col("value"))).alias(layer) for layer in layers]
+        *[F.max(F.when(F.col("layer") == layer, F.col("value"))).alias(layer)
+          for layer in RECONCILED_LAYERS]
     )
     agree = F.lit(True)
-    for layer in layers[1:]:
+    for layer in RECONCILED_LAYERS[1:]:
         agree = agree & F.col("silver").eqNullSafe(F.col(layer))
     return wide.withColumn("consistent", agree).orderBy("measure")
 
 
+def layer_reconciliation(silver: DataFrame, spark_session=None) -> DataFrame:
+    """Rows, faults and triggers in Silver against the three Gold outputs built from it."""
+    spark = spark_session or silver.sparkSession
+    return reconcile_layers(
+        silver,
+        summaries.equipment_summary(silver),
+        summaries.failure_summary(silver),
+        summaries.criticality_report(spark, silver),
+    )
+
+
 def dedup_observations(silver: DataFrame) -> DataFrame:
     """Every distinct Silver row once (NULL equals NULL, strings exact)."""
     return silver.distinct()

@@ -34,6 +34,8 @@ def test_full_refresh_outputs_agree_and_rerun_replaces(spark, request, which):
     p = refresh.RefreshPaths(root)
     assert_same_rows(_rows(spark.read.parquet(p.equipment)), _rows(summaries.equipment_summary(parsed)))
     assert_same_rows(_rows(spark.read.parquet(p.failure)), _rows(summaries.failure_summary(parsed)))
+    checks = spark.read.parquet(p.reconciliation).collect()
+    assert len(checks) == 3 and all(r.consistent for r in checks)
     first = _rows(spark.read.parquet(p.silver))
     refresh.full_refresh(spark, lines, root)
     assert_same_rows(_rows(spark.read.parquet(p.silver)), first)
