@@ -52,11 +52,10 @@ def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, REGISTRY)
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+def _is_single_file(df: DataFrame, path: str) -> bool:
+    """True when the dataset at ``path`` is one file rather than a folder of files."""
+    files = df.inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,11 +66,11 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, max_files_per_t
     folder with a file-name filter.
     """
     path = table_path(data_dir, table)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    batch = spark.read.parquet(path)
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_file(spark, path):
+    if _is_single_file(batch, path):
         return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
     return reader.parquet(path)
 
