@@ -127,3 +127,15 @@ def test_hourly_windows_keep_rows_later_than_any_watermark(spark):
         streams.window_partials_to_table(conform.silver_table(src), out + "/p", out + "/ck")
     got = [(r.window_start, r.readings, r.faults) for r in streams.current_windows(spark, out + "/p").collect()]
     assert got == [(dt.datetime(2024, 1, 1, 10), 1, None), (dt.datetime(2025, 6, 1, 10), 2, 1)]
+
+
+def test_stream_dedup_across_restarts(spark, small_dir):
+    obs = read_observations(spark, small_dir)
+    land = tempfile.mkdtemp(prefix="dedup-land-")
+    out = tempfile.mkdtemp(prefix="dedup-out-")
+    half = obs.limit(400)
+    half.write.parquet(land + "/in")
+    streams.dedup_stream(spark.readStream.schema(obs.schema).parquet(land + "/in"), out + "/t", out + "/ck")
+    obs.write.mode("append").parquet(land + "/in")
+    streams.dedup_stream(spark.readStream.schema(obs.schema).parquet(land + "/in"), out + "/t", out + "/ck")
+    assert_same_rows(_rows(spark.read.parquet(out + "/t")), _rows(obs.union(half).distinct()))
