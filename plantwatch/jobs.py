@@ -33,7 +33,7 @@ from plantwatch.sources.tables import (
     read_registry,
     stream_table,
 )
-from plantwatch.streaming import jobs as streams
+from plantwatch.streaming import streams
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from plantwatch.operators import conform, summaries
 from plantwatch.schema import OBSERVATION_COLUMNS
 from plantwatch.sources import csv_lines
 from plantwatch.sources.tables import read_csv_lines, read_observations, stream_table
-from plantwatch.streaming import jobs as streams
+from plantwatch.streaming import streams
 from tests.compare import assert_same_rows
 
 
