@@ -2,7 +2,7 @@
 
 These are the library's entry points for schedulers and notebooks. Each reads
 the tables it needs from ``data_dir`` (``<table>.parquet``), runs the operators
-and returns the lazy result; nothing is collected to the driver.
+and returns the lazy result; nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations

@@ -106,7 +106,7 @@ def test_split_edge_cases(spark):
 
 
 @pytest.mark.parametrize("which", ["odd_dir", "small_dir"])
-def test_typed_scan_matches_reference(spark, request, which):
+def test_typed_scan_matches_plain_python(spark, request, which):
     lines = read_csv_lines(spark, request.getfixturevalue(which))
     want = py_scan([(r.file_path, r.line_no, r.line) for r in lines.collect()])
     got = {

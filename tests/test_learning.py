@@ -1,4 +1,4 @@
-"""Learned jobs judged on held-out data: ROC AUC laws and a brute-force AUC check."""
+"""Learned jobs checked on held-out data: ROC AUC thresholds and a brute-force AUC."""
 
 from __future__ import annotations
 
