@@ -245,3 +245,89 @@ def test_export_files_round_trip(spark, small_dir, tmp_path):
     assert sum(left.values()) == sum(right.values())
     # empty strings are written as "" and read back as NULL; nothing else may change
     assert all("" in row for row in (right - left)), left - right
+
+
+def _data_rows(rows):
+    for r in rows:
+        if r.line_no == 1 or re.fullmatch(r"\s*", r.line):
+            continue
+        fields = py_split(r.line)
+        head = fields[0][1:] if fields[0].startswith(BOM) else fields[0]
+        if head == EXPORT_HEADER[0]:
+            continue
+        yield r, fields
+
+
+@pytest.mark.parametrize("which", ["odd_dir", "small_dir"])
+def test_line_checks_match_brute_force(spark, request, which):
+    d = request.getfixturevalue(which)
+    rows = read_csv_lines(spark, d).collect()
+    names = [c[1] for c in EXPORT_COLUMNS]
+    kinds = [c[2].simpleString() for c in EXPORT_COLUMNS]
+
+    want_bad = {}
+    for r, fields in _data_rows(rows):
+        bad = [names[i] for i in range(27)
+               if i < len(fields) and fields[i] != "" and py_cell(fields[i], kinds[i]) is None]
+        if len(fields) != 27 or bad:
+            want_bad[(r.file_path, r.line_no)] = (
+                len(fields), "field_count" if len(fields) != 27 else "bad_value", bad)
+    got_bad = {(r.file_path, r.line_no): (r.field_count, r.problem, r.bad_fields)
+               for r in jobs.csv_malformed_lines(spark, d).collect()}
+    assert got_bad == want_bad
+
+    want_hdr = {}
+    for f in {r.file_path for r in rows}:
+        header = next((r.line for r in rows if r.file_path == f and r.line_no == 1), None)
+        bom = header is not None and header.startswith(BOM)
+        names_h = (header[1:] if bom else header).split(",") if header is not None else []
+        diff = [i + 1 for i in range(max(27, len(names_h)))
+                if i >= 27 or i >= len(names_h) or names_h[i] != EXPORT_HEADER[i]]
+        want_hdr[f] = (bom, not diff, diff)
+    got_hdr = {r.file_path: (r.has_bom, r.header_ok, r.differing_positions)
+               for r in jobs.csv_header_check(spark, d).collect()}
+    assert got_hdr == want_hdr
+
+    late = {}
+    for r, fields in _data_rows(rows):
+        ts = py_cell(fields[1] if len(fields) > 1 else None, "timestamp")
+        landed = r.landed_at
+        day = landed.date()
+        n, lt, un = late.get(day, (0, 0, 0))
+        is_late = ts is not None and (landed - ts).total_seconds() > 86400
+        late[day] = (n + 1, lt + int(is_late), un + int(ts is None))
+    got_late = {r.landing_date: (r.data_lines, r.late_lines, r.unparsed_time_lines)
+                for r in jobs.late_row_counts(spark, d).collect()}
+    assert got_late == late
+
+
+@pytest.mark.parametrize("which", ["odd_dir", "medium_dir"])
+def test_repeated_files_match_brute_force(spark, request, which):
+    d = request.getfixturevalue(which)
+    content, landed = {}, {}
+    for r in read_csv_lines(spark, d).collect():
+        content.setdefault(r.file_path, {})[r.line_no] = r.line
+        landed[r.file_path] = min(landed.get(r.file_path, r.landed_at), r.landed_at)
+    first, want = {}, set()
+    for f in sorted(content, key=lambda f: (landed[f], f)):
+        key = tuple(sorted(content[f].items()))
+        if key in first:
+            want.add((f, first[key], len(content[f])))
+        else:
+            first[key] = f
+    got = {(r.file_path, r.same_as, r.lines) for r in jobs.repeated_landing_files(spark, d).collect()}
+    assert got == want
+
+
+def test_upsert_job_matches_brute_force(spark, odd_dir):
+    rows = read_csv_lines(spark, odd_dir).collect()
+    latest = {}
+    for r, fields in sorted(_data_rows(rows), key=lambda x: (x[0].landed_at, x[0].file_path, x[0].line_no)):
+        sensor = py_cell(fields[0], "string")
+        ts = py_cell(fields[1] if len(fields) > 1 else None, "timestamp")
+        if sensor is None or ts is None:
+            continue
+        temp = py_cell(fields[4] if len(fields) > 4 else None, "int")
+        latest[(sensor, ts)] = (r.file_path, temp)
+    got = {(r.sensor_id, r.timestamp): r.temperature_c for r in jobs.latest_observation_upsert(spark, odd_dir).collect()}
+    assert got == {k: v[1] for k, v in latest.items()}

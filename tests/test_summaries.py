@@ -102,3 +102,10 @@ def test_timestamp_survives_silver(spark):
     ts = dt.datetime(2024, 1, 2, 3, 4, 5)
     raw = _obs(spark, [{"timestamp": ts}])
     assert conform.silver_table(raw).collect()[0].timestamp == ts
+
+
+def test_column_name_map_of_the_table(spark, small_dir):
+    rows = jobs.normalized_column_names(spark, small_dir).collect()
+    changed = {r.raw_name: r.silver_name for r in rows if r.raw_name != r.silver_name}
+    assert changed == {"repair_time_hrs": "repair_time_hours", "maintenance_costs_usd": "maintenance_cost_usd"}
+    assert [r.position for r in rows] == list(range(1, 28))
