@@ -17,6 +17,7 @@ from plantwatch.functions import sqltext as _q
 from plantwatch.functions.timeutil import utc_hours_between
 from plantwatch.operators.conform import SILVER_SQL as _SILVER
 from plantwatch.operators.sequences import running_totals, sequence_index
+from plantwatch.plans.workspace import materialize
 
 _HOUR_MICROS = 3_600_000_000
 
@@ -299,13 +300,17 @@ def equipment_attribute_history(silver: DataFrame) -> DataFrame:
     )
     pos = sequence_index(rows, ["equipment_id"], [F.col("timestamp").asc(), F.col("crit").asc()], "pos")
     both = sequence_index(pos, ["equipment_id", "crit"], [F.col("timestamp").asc()], "pos_in_crit")
-    runs = both.groupBy(
-        "equipment_id", "crit", (F.col("pos") - F.col("pos_in_crit")).alias("island")
-    ).agg(
-        F.min("timestamp").alias("valid_from"),
-        F.sum("n").alias("readings"),
-        F.min("pos").alias("first_pos"),
-        F.max("pos").alias("last_pos"),
+    # One row per run; written once because it is read twice (runs and their successors).
+    runs = materialize(
+        both.groupBy(
+            "equipment_id", "crit", (F.col("pos") - F.col("pos_in_crit")).alias("island")
+        ).agg(
+            F.min("timestamp").alias("valid_from"),
+            F.sum("n").alias("readings"),
+            F.min("pos").alias("first_pos"),
+            F.max("pos").alias("last_pos"),
+        ),
+        "criticality_runs",
     )
     nxt = runs.select(
         "equipment_id",
