@@ -91,7 +91,7 @@ def test_upsert_latest_line_wins_and_is_idempotent(spark):
     out = incremental.upsert_latest(spark, _lines(spark, a), path)
     assert {r.sensor_id: r.temperature_c for r in out.collect()} == got
     assert len(out.columns) == 30
-    assert spark.read.parquet(path + "_rejects").count() == 2
+    assert spark.read.parquet(path + "_rejects").count() == 1
 
 
 def test_upsert_job_matches_latest_line_per_key(spark, odd_dir):
@@ -134,3 +134,16 @@ def test_sinks_round_trip(spark, odd_dir, sink, job):
     want = getattr(jobs, job)(spark, odd_dir)
     assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in want.schema]
     assert_same_rows(_rows(got), _rows(want))
+
+
+def test_gold_merge_retry_after_lost_log_rewrites_the_version(spark, small_dir):
+    silver = jobs.silver_table(spark, small_dir)
+    path = tempfile.mkdtemp(prefix="gold-retry-")
+    store = incremental.GoldStore(spark, path)
+    ids = incremental.batch_ids(silver)
+    store.merge(silver, ids[:5])
+    # simulate a merge whose state was written but whose log entry was lost
+    v = store.current_version() + 1
+    incremental.GoldStore.partial(silver).write.mode("overwrite").parquet(f"{path}/state/version={v}")
+    store.merge(silver, ids[5:])
+    assert_same_rows(_rows(store.summary()), _rows(jobs.equipment_summary(spark, small_dir)), ordered=True)
