@@ -14,11 +14,18 @@ def round2(expr: str) -> str:
     return f"CAST(round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE)"
 
 
-def exact_avg(expr: str) -> str:
-    """Mean of a double column computed on its decimal text, then as a double."""
+def round2_exact_avg(expr: str) -> str:
+    """Exact mean of a double column's decimal values, rounded half up to two places.
+
+    The sum is taken as a whole number of 1e-12 units and the rounding is done in
+    integer arithmetic, so no intermediate division in double can move it.
+    """
+    unit = "1000000000000"
+    s = f"CAST(SUM(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,12))) * {unit} AS HUGEINT)"
+    n = f"COUNT({expr})"
     return (
-        f"CAST(SUM(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,12))) AS DOUBLE)"
-        f" / NULLIF(COUNT({expr}), 0)"
+        f"CASE WHEN {n} = 0 THEN NULL ELSE CAST(sign({s}) * ((2 * abs({s}) * 100 + {n} * {unit})"
+        f" // (2 * {n} * {unit})) AS DOUBLE) / 100 END"
     )
 
 

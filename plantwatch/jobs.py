@@ -610,3 +610,15 @@ def maintenance_type_fault_rate(spark: SparkSession, data_dir: str) -> DataFrame
 def voltage_glitch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voltage dropouts and glitches per equipment and day."""
     return diagnostics.voltage_glitch_counts(_silver(spark, data_dir))
+
+
+def sensor_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly vibration and temperature per sensor against its first month."""
+    return diagnostics.sensor_drift_by_month(_silver(spark, data_dir))
+
+
+def registry_criticality_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equipment whose readings report another criticality than the register."""
+    return diagnostics.registry_criticality_drift(
+        _silver(spark, data_dir), read_registry(spark, data_dir)
+    )

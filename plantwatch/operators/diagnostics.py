@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantwatch.functions import exact_mean, normalised, round2, sum_or_null, utc_date
+from plantwatch.functions import (
+    exact_mean,
+    hundredths,
+    normalised,
+    round2,
+    sum_or_null,
+    utc_date,
+    utc_month,
+)
 from plantwatch.functions import sqltext as _q
 from plantwatch.operators.conform import SILVER_SQL as _SILVER
 
@@ -84,6 +92,91 @@ def voltage_glitch_counts(silver: DataFrame) -> DataFrame:
     )
 
 
+def sensor_drift_by_month(silver: DataFrame) -> DataFrame:
+    """Per sensor and UTC month: readings, mean vibration and temperature (two places), and
+    their change from the sensor's first month with a value, to flag drifting sensors.
+
+    Changes are differences of the reported two-place means, taken in exact
+    hundredths.
+    """
+    monthly = (
+        silver.where(F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy("sensor_id", utc_month("timestamp").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            round2(exact_mean("vibration_ms2", "double")).alias("avg_vibration_ms2"),
+            round2(exact_mean("temperature_c", "int")).alias("avg_temperature_c"),
+        )
+    )
+
+    def first_value(c: str) -> F.Column:
+        return F.min_by(c, F.when(F.col(c).isNotNull(), F.col("month"))).alias(f"_first_{c}")
+
+    first = monthly.groupBy("sensor_id").agg(
+        first_value("avg_vibration_ms2"), first_value("avg_temperature_c")
+    )
+
+    def change(c: str) -> F.Column:
+        return ((hundredths(c) - hundredths(f"_first_{c}")) / 100).cast("double")
+
+    return (
+        monthly.join(first, "sensor_id")
+        .select(
+            "sensor_id",
+            "month",
+            "readings",
+            "avg_vibration_ms2",
+            "avg_temperature_c",
+            change("avg_vibration_ms2").alias("vibration_change"),
+            change("avg_temperature_c").alias("temperature_change"),
+        )
+        .orderBy("sensor_id", "month")
+    )
+
+
+def registry_criticality_drift(silver: DataFrame, registry: DataFrame) -> DataFrame:
+    """Registered equipment whose readings report another criticality than the register.
+
+    IDs and criticalities are compared trimmed and upper-cased; readings
+    without a criticality are not compared. The readings are aggregated per
+    equipment before the join, so the register meets one row per equipment.
+    """
+    reg = (
+        registry.where(F.col("equipment_id").isNotNull())
+        .groupBy(normalised("equipment_id").alias("equipment_id"))
+        .agg(F.max_by(normalised("equipment_criticality"), F.col("updated_at")).alias("registered"))
+        .where(F.col("registered").isNotNull())
+    )
+    obs = (
+        silver.where(
+            F.col("equipment_id").isNotNull() & F.col("equipment_criticality").isNotNull()
+        )
+        .select(
+            normalised("equipment_id").alias("equipment_id"),
+            normalised("equipment_criticality").alias("reported"),
+            "timestamp",
+        )
+        .groupBy("equipment_id", "reported")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
+    )
+    joined = obs.join(reg, "equipment_id").where(F.col("reported") != F.col("registered"))
+    return (
+        joined.groupBy("equipment_id", "registered")
+        .agg(
+            F.sum("n").cast("bigint").alias("disagreeing_readings"),
+            F.array_sort(F.collect_set("reported")).alias("reported_criticalities"),
+            F.min("first_seen").alias("first_disagreement"),
+            F.max("last_seen").alias("last_disagreement"),
+        )
+        .withColumnRenamed("registered", "registered_criticality")
+        .orderBy("equipment_id")
+    )
+
+
 # --- The same results in plain SQL (DuckDB dialect) --------------------------
 
 _EXPECTED = "CAST(voltage_v AS DOUBLE) * current_a"
@@ -113,3 +206,28 @@ SELECT {_q.norm('equipment_id')} AS equipment_id, {_q.utc_date('"timestamp"')} A
        COUNT(*) FILTER (WHERE voltage_v = 9999) AS glitches
 FROM silver WHERE equipment_id IS NOT NULL AND "timestamp" IS NOT NULL
 GROUP BY 1, 2 HAVING COUNT(*) FILTER (WHERE voltage_v IN (0, 9999)) > 0 ORDER BY 1, 2"""
+
+SENSOR_DRIFT_BY_MONTH_SQL = f"""WITH silver AS ({_SILVER}),
+m AS (SELECT sensor_id, CAST(date_trunc('month', {_q.utc_date('"timestamp"')}) AS DATE) AS month,
+             COUNT(*) AS readings, {_q.round2_exact_avg('vibration_ms2')} AS vib,
+             {_q.round2('AVG(temperature_c)')} AS temp
+      FROM silver WHERE sensor_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT sensor_id, arg_min(vib, month) AS vib0, arg_min(temp, month) AS temp0 FROM m GROUP BY 1)
+SELECT m.sensor_id, month, readings, vib AS avg_vibration_ms2, temp AS avg_temperature_c,
+       (round(vib * 100) - round(vib0 * 100)) / 100 AS vibration_change,
+       (round(temp * 100) - round(temp0 * 100)) / 100 AS temperature_change
+FROM m JOIN f USING (sensor_id) ORDER BY 1, 2"""
+
+REGISTRY_CRITICALITY_DRIFT_SQL = f"""WITH silver AS ({_SILVER}),
+reg AS (SELECT {_q.norm('equipment_id')} AS equipment_id,
+               arg_max({_q.norm('equipment_criticality')}, updated_at) AS registered
+        FROM equipment_registry WHERE equipment_id IS NOT NULL GROUP BY 1),
+obs AS (SELECT {_q.norm('equipment_id')} AS equipment_id,
+               {_q.norm('equipment_criticality')} AS reported, "timestamp"
+        FROM silver WHERE equipment_id IS NOT NULL AND equipment_criticality IS NOT NULL)
+SELECT obs.equipment_id, registered AS registered_criticality,
+       COUNT(*) AS disagreeing_readings, list_sort(list_distinct(list(reported))) AS reported_criticalities,
+       MIN("timestamp") AS first_disagreement, MAX("timestamp") AS last_disagreement
+FROM obs JOIN reg USING (equipment_id)
+WHERE registered IS NOT NULL AND reported <> registered
+GROUP BY 1, 2 ORDER BY 1"""

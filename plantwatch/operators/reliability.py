@@ -340,7 +340,7 @@ DAILY_EQUIPMENT_TRENDS_SQL = f"""WITH silver AS ({_SILVER})
 SELECT equipment_id, {_q.utc_date('"timestamp"')} AS day, COUNT(*) AS readings,
        {_q.isum('fault_detected')} AS faults,
        {_q.round2('AVG(temperature_c)')} AS avg_temperature_c,
-       {_q.round2(_q.exact_avg('vibration_ms2'))} AS avg_vibration_ms2,
+       {_q.round2_exact_avg('vibration_ms2')} AS avg_vibration_ms2,
        MAX(vibration_ms2) AS max_vibration_ms2
 FROM silver WHERE "timestamp" IS NOT NULL GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2"""
 

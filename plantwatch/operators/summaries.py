@@ -186,7 +186,7 @@ g AS (
          {_q.isum('fault_detected')} AS total_faults,
          {_q.isum('predictive_maintenance_trigger')} AS maintenance_triggers,
          {_q.round2('AVG(temperature_c)')} AS avg_temperature_c,
-         {_q.round2(_q.exact_avg('vibration_ms2'))} AS avg_vibration_ms2,
+         {_q.round2_exact_avg('vibration_ms2')} AS avg_vibration_ms2,
          {_q.round2('AVG(maintenance_cost_usd)')} AS avg_maintenance_cost_usd,
          {_q.round2('AVG(repair_time_hours)')} AS avg_repair_time_hours
   FROM silver GROUP BY equipment_id, equipment_criticality
@@ -204,7 +204,7 @@ SELECT failure_type, COUNT(*) AS total_records,
        {_q.isum('fault_detected')} AS total_faults,
        {_q.isum('predictive_maintenance_trigger')} AS maintenance_triggers,
        {_q.round2('AVG(temperature_c)')} AS avg_temperature_c,
-       {_q.round2(_q.exact_avg('vibration_ms2'))} AS avg_vibration_ms2,
+       {_q.round2_exact_avg('vibration_ms2')} AS avg_vibration_ms2,
        {_q.round2('AVG(repair_time_hours)')} AS avg_repair_time_hours,
        {_q.round2('AVG(maintenance_cost_usd)')} AS avg_maintenance_cost_usd
 FROM silver GROUP BY failure_type ORDER BY failure_type NULLS FIRST

@@ -51,6 +51,8 @@ CASES = [
     ("power_consistency", diagnostics.POWER_CONSISTENCY_SQL, True),
     ("maintenance_type_fault_rate", diagnostics.MAINTENANCE_TYPE_FAULT_RATE_SQL, True),
     ("voltage_glitch_counts", diagnostics.VOLTAGE_GLITCH_COUNTS_SQL, True),
+    ("sensor_drift_by_month", diagnostics.SENSOR_DRIFT_BY_MONTH_SQL, True),
+    ("registry_criticality_drift", diagnostics.REGISTRY_CRITICALITY_DRIFT_SQL, True),
 ]
 
 
