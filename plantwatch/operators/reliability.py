@@ -152,23 +152,26 @@ def fault_streaks(silver: DataFrame) -> DataFrame:
         [F.col("timestamp").asc()],
         {"pos": F.lit(1).cast("bigint"), "faults_so_far": F.col("faulty").cast("bigint")},
     )
-    runs = (
-        positioned.where(F.col("faulty") == 1)
-        .groupBy("equipment_id", (F.col("pos") - F.col("faults_so_far")).alias("island"))
-        .agg(F.count(F.lit(1)).alias("length"), F.min("timestamp").alias("start"))
+    # One pass over the positioned times: faulty times grouped by island, all
+    # other times in one NULL-island group per equipment; positions give the count.
+    island = F.when(F.col("faulty") == 1, F.col("pos") - F.col("faults_so_far"))
+    groups = positioned.groupBy("equipment_id", island.alias("island")).agg(
+        F.count(F.lit(1)).alias("length"),
+        F.min("timestamp").alias("start"),
+        F.max("pos").alias("last_pos"),
     )
-    best = runs.groupBy("equipment_id").agg(
-        F.max("length").alias("longest_streak"),
-        F.min_by("start", F.struct(-F.col("length"), F.col("start"))).alias("streak_start"),
-    )
-    counts = times.groupBy("equipment_id").agg(F.count(F.lit(1)).alias("reading_times"))
+    is_run = F.col("island").isNotNull()
     return (
-        counts.join(best, "equipment_id", "left")
-        .select(
-            "equipment_id",
-            "reading_times",
-            F.coalesce("longest_streak", F.lit(0)).cast("bigint").alias("longest_streak"),
-            "streak_start",
+        groups.groupBy("equipment_id")
+        .agg(
+            F.max("last_pos").alias("reading_times"),
+            F.coalesce(F.max(F.when(is_run, F.col("length"))), F.lit(0))
+            .cast("bigint")
+            .alias("longest_streak"),
+            F.min_by(
+                F.when(is_run, F.col("start")),
+                F.when(is_run, F.struct(-F.col("length"), F.col("start"))),
+            ).alias("streak_start"),
         )
         .orderBy("equipment_id")
     )
