@@ -184,7 +184,10 @@ def sensor_reporting_gaps(silver: DataFrame, min_hours: float = 24.0) -> DataFra
         .select("sensor_id", "timestamp")
         .distinct()
     )
-    pos = sequence_index(times, ["sensor_id"], [F.col("timestamp").asc()], "pos")
+    # Written once: both sides of the (sensor, position) self-join read it.
+    pos = materialize(
+        sequence_index(times, ["sensor_id"], [F.col("timestamp").asc()], "pos"), "sensor_positions"
+    )
     nxt = pos.select(
         "sensor_id", (F.col("pos") - 1).alias("pos"), F.col("timestamp").alias("gap_end")
     )
