@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SUBDIR = "plantwatch"
 
@@ -34,7 +34,7 @@ def new_output_root(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{_SUBDIR}/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df, label: str):
+def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Used to cut lineage between rounds of iterative jobs. Unlike an RDD
