@@ -139,3 +139,25 @@ def test_stream_dedup_across_restarts(spark, small_dir):
     obs.write.mode("append").parquet(land + "/in")
     streams.dedup_stream(spark.readStream.schema(obs.schema).parquet(land + "/in"), out + "/t", out + "/ck")
     assert_same_rows(_rows(spark.read.parquet(out + "/t")), _rows(obs.union(half).distinct()))
+
+
+def test_window_partials_compaction_keeps_results(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="compact-")
+    land = tempfile.mkdtemp(prefix="compact-land-")
+    obs = read_observations(spark, small_dir)
+    obs.limit(500).write.parquet(land + "/in")
+
+    def src():
+        return conform.silver_table(spark.readStream.schema(obs.schema).parquet(land + "/in"))
+
+    streams.window_partials_to_table(src(), out + "/p", out + "/ck")
+    before = _rows(streams.current_windows(spark, out + "/p"))
+    upto = streams.compact_window_partials(spark, out + "/p", out + "/snap")
+    assert upto >= 0
+    assert_same_rows(_rows(streams.current_windows(spark, out + "/p", out + "/snap")), before, ordered=True)
+    obs.write.mode("append").parquet(land + "/in")
+    streams.window_partials_to_table(src(), out + "/p", out + "/ck")
+    streams.compact_window_partials(spark, out + "/p", out + "/snap")
+    streams.compact_window_partials(spark, out + "/p", out + "/snap")
+    got = _rows(streams.current_windows(spark, out + "/p", out + "/snap"))
+    assert got == _rows(streams.current_windows(spark, out + "/p"))
