@@ -6,6 +6,8 @@ import datetime as dt
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from plantwatch import jobs
@@ -331,3 +333,26 @@ def test_upsert_job_matches_brute_force(spark, odd_dir):
         latest[(sensor, ts)] = (r.file_path, temp)
     got = {(r.sensor_id, r.timestamp): r.temperature_c for r in jobs.latest_observation_upsert(spark, odd_dir).collect()}
     assert got == {k: v[1] for k, v in latest.items()}
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet='",ab ' + BOM + "\\n", max_size=40), min_size=1, max_size=25))
+def test_split_matches_state_machine_on_generated_lines(spark, lines):
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [r.f for r in df.select(split_fields(F.col("line")).alias("f")).collect()]
+    assert got == [py_split(x) for x in lines]
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789-:T +.e", max_size=22), min_size=1, max_size=40))
+def test_cell_parsers_match_plain_python(spark, cells):
+    from plantwatch.functions.csvtext import parse_cell
+    from pyspark.sql import types as T
+
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    kinds = {"int": T.IntegerType(), "double": T.DoubleType(), "date": T.DateType(),
+             "timestamp": T.TimestampType()}
+    got = df.select(*[parse_cell(F.col("c"), t).alias(k) for k, t in kinds.items()]).collect()
+    for cell, row in zip(cells, got):
+        for k in kinds:
+            assert row[k] == py_cell(cell, k), (cell, k, row[k])
