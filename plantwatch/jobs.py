@@ -23,7 +23,7 @@ from plantwatch.operators import (
     summaries,
 )
 from plantwatch.plans import incremental, quality_gate, refresh
-from plantwatch.plans.workspace import new_output_root
+from plantwatch.plans.workspace import materialize, new_output_root
 from plantwatch.sources import csv_lines
 from plantwatch.sources.tables import (
     CSV_LINES,
@@ -505,16 +505,17 @@ def latest_observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equipment summary kept as per-key sums, merged one UTC day at a time.
 
-    The days are merged in two passes and the first pass is then offered again,
-    which the batch log turns into a no-op.
+    Silver is read once into per-day partial sums (written to the checkpoint
+    folder); the days are merged in two passes and the first pass is then
+    offered again, which the batch log turns into a no-op.
     """
     store = incremental.GoldStore(spark, new_output_root(spark, "gold_incremental_merge"))
-    silver = _silver(spark, data_dir)
-    ids = incremental.batch_ids(silver)
+    partials = materialize(incremental.GoldStore.daily_partials(_silver(spark, data_dir)), "daily_partials")
+    ids = incremental.partial_batch_ids(partials)
     half = len(ids) // 2
-    store.merge(silver, ids[:half])
-    store.merge(silver, ids[half:])
-    store.merge(silver, ids[:half])
+    store.merge_partials(partials, ids[:half])
+    store.merge_partials(partials, ids[half:])
+    store.merge_partials(partials, ids[:half])
     return store.summary()
 
 

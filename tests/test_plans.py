@@ -147,3 +147,15 @@ def test_gold_merge_retry_after_lost_log_rewrites_the_version(spark, small_dir):
     incremental.GoldStore.partial(silver).write.mode("overwrite").parquet(f"{path}/state/version={v}")
     store.merge(silver, ids[5:])
     assert_same_rows(_rows(store.summary()), _rows(jobs.equipment_summary(spark, small_dir)), ordered=True)
+
+
+def test_gold_store_from_daily_partials_day_by_day(spark, small_dir):
+    silver = jobs.silver_table(spark, small_dir)
+    partials = incremental.GoldStore.daily_partials(silver)
+    ids = incremental.partial_batch_ids(partials)
+    assert ids == incremental.batch_ids(silver)
+    store = incremental.GoldStore(spark, tempfile.mkdtemp(prefix="gold-partials-"))
+    for i in range(0, len(ids), max(1, len(ids) // 4)):
+        store.merge_partials(partials, ids[i:i + max(1, len(ids) // 4)])
+    store.merge_partials(partials, ids)
+    assert_same_rows(_rows(store.summary()), _rows(jobs.equipment_summary(spark, small_dir)), ordered=True)
