@@ -216,6 +216,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
 
 
+def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The documents that ``near_duplicate_groups`` keeps, with the columns of ``docs``.
+
+    Of rows that share an id, one stays; rows without an id all stay.
+    """
+    kept = materialize(near_duplicate_groups(docs, width, percent).where("kept").select("doc_id"), "kept_documents")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(docs.where("doc_id is null"))
+
+
 def _links_within_buckets(bucketed: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between members, other than the first, of buckets that hold several groups.
 

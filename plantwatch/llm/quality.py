@@ -150,6 +150,13 @@ def _estimated(counts: dict[tuple[int, ...], int]) -> tuple[float, Rates]:
     return share, rates
 
 
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The documents that are kept, with the columns of ``docs`` only; repeated rows are judged alike."""
+    names = docs.columns
+    rows = docs.select(F.struct(*names).alias("row"), "text")
+    return judged(measured(rows).drop("text")).where("verdict.kept").select("row.*")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     docs = measured(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
