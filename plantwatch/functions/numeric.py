@@ -37,7 +37,9 @@ def exact_mean(column: Column | str, dtype: str) -> Column:
     """
     c = _col(column)
     if dtype in ("double", "float"):
-        return F.avg(c.try_cast(_EXACT_DOUBLE)).cast("double")
+        exact = c.try_cast(_EXACT_DOUBLE)
+        # A value too large for the decimal would drop out of the exact mean.
+        return F.when(F.count(exact) == F.count(c), F.avg(exact).cast("double")).otherwise(F.avg(c))
     return F.avg(c)
 
 

@@ -497,9 +497,19 @@ def partitioned_silver_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed lines merged into a Silver table keyed by sensor and time; the latest line wins."""
+    """Landed lines merged into a Silver table keyed by sensor and time; the latest line wins.
+
+    Two deliveries are merged one after the other: the files that landed in the first
+    half of the time covered, and the later ones.
+    """
     path = new_output_root(spark, "latest_observation_upsert")
-    return incremental.upsert_latest(spark, read_csv_lines(spark, data_dir), path)
+    lines = read_csv_lines(spark, data_dir)
+    first, last = lines.agg(F.min("landed_at"), F.max("landed_at")).first()
+    if first is None or first == last:
+        return incremental.upsert_latest(spark, lines, path)
+    half = first + (last - first) / 2
+    incremental.upsert_latest(spark, lines.where(F.col("landed_at") <= half), path)
+    return incremental.upsert_latest(spark, lines.where(F.col("landed_at") > half), path)
 
 
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,7 +535,7 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines streamed into an append-only Silver table; the table as it stands after."""
     root = new_output_root(spark, "incremental_silver_stream")
-    lines = stream_table(spark, data_dir, CSV_LINES, max_files_per_trigger=1)
+    lines = stream_table(spark, data_dir, CSV_LINES)
     streams.ingest_silver(lines, f"{root}/silver", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/silver")
 

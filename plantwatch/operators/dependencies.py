@@ -48,7 +48,7 @@ def registry_links(registry: DataFrame) -> DataFrame:
     )
 
 
-def resolve_chains(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_chains(links: DataFrame) -> DataFrame:
     """Per equipment: root, depth and dangling end of its chain, or that it runs into a cycle.
 
     Columns: id, root, depth, dangling_end, cycle_bound, component, on_cycle.
@@ -68,7 +68,7 @@ def resolve_chains(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
     state = _cut(state)
     previous = None
-    for _ in range(max_rounds):
+    while True:
         flagged = state.join(roots, "anc")
         active = flagged.where(~F.col("anc_is_root")).count()
         if active == 0 or active == previous:
@@ -165,7 +165,7 @@ def dependency_groups(registry: DataFrame) -> DataFrame:
     )
 
 
-def downstream_equipment_counts(registry: DataFrame, silver: DataFrame, max_rounds: int = 64) -> DataFrame:
+def downstream_equipment_counts(registry: DataFrame, silver: DataFrame) -> DataFrame:
     """Per registered equipment: equipment depending on it directly or transitively, and the
     faulty readings (fault_detected = 1) of it and all of them.
 
@@ -195,9 +195,7 @@ def downstream_equipment_counts(registry: DataFrame, silver: DataFrame, max_roun
             F.coalesce("f", F.lit(0)).cast("bigint").alias("faults"),
         )
     )
-    for _ in range(max_rounds):
-        if state.where(F.col("jump").isNotNull()).limit(1).count() == 0:
-            break
+    while not state.where(F.col("jump").isNotNull()).isEmpty():
         contrib = (
             state.where(F.col("jump").isNotNull())
             .groupBy(F.col("jump").alias("id"))

@@ -9,7 +9,7 @@ order of readings within a sensor or equipment is built on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantwatch.functions import exact_mean, normalised, round2, sum_or_null, utc_date, utc_month
@@ -206,85 +206,23 @@ def rolling_vibration_zscores(
     """Readings whose vibration is more than ``threshold`` sample deviations from the mean
     of the same sensor's readings in the preceding ``window_hours`` (current time excluded).
 
-    Window statistics come from running sums: for each sensor the count, sum
-    and sum of squares of readings before a time are read at two marker
-    events, t and t - window, and subtracted. Sums are exact decimals, so the
-    subtraction loses nothing; markers sort before readings at the same time.
+    A reading counts for its own UTC day and, as context, for the days that its
+    window reaches into. Each task then needs one sensor and day with the readings
+    before it, however long the sensor has reported. One scan and one shuffle.
     """
-    rows = silver.where(
-        F.col("sensor_id").isNotNull()
-        & F.col("timestamp").isNotNull()
-        & F.col("vibration_ms2").isNotNull()
-    ).select("sensor_id", "timestamp", "vibration_ms2")
-    v = F.col("vibration_ms2").cast("decimal(18,6)")
-    per_time = rows.groupBy("sensor_id", "timestamp").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(v).alias("s"), F.sum(v * v).alias("ss")
+    t, day_micros = F.unix_micros("timestamp"), 24 * _HOUR_MICROS
+    rows = silver.where("sensor_id is not null and timestamp is not null and vibration_ms2 is not null").select(
+        "sensor_id", "timestamp", "vibration_ms2", t.alias("t"), F.floor(t / day_micros).alias("own_day")
     )
-    t_us = F.unix_micros("timestamp")
-    zero_dec = F.lit(0).cast("decimal(38,12)")
-    data = per_time.select(
-        "sensor_id",
-        t_us.alias("t"),
-        F.lit(1).alias("kind"),
-        F.lit(None).cast("timestamp").alias("ref"),
-        F.lit(None).cast("string").alias("edge"),
-        "n",
-        F.col("s").cast("decimal(38,12)").alias("s"),
-        F.col("ss").cast("decimal(38,12)").alias("ss"),
-    )
-
-    def marker(edge: str, shift: int) -> DataFrame:
-        return per_time.select(
-            "sensor_id",
-            (t_us - F.lit(shift)).alias("t"),
-            F.lit(0).alias("kind"),
-            F.col("timestamp").alias("ref"),
-            F.lit(edge).alias("edge"),
-            F.lit(0).cast("bigint").alias("n"),
-            zero_dec.alias("s"),
-            zero_dec.alias("ss"),
-        )
-
-    events = data.unionByName(marker("end", 0)).unionByName(
-        marker("start", window_hours * _HOUR_MICROS)
-    )
-    cum = running_totals(
-        events,
-        ["sensor_id"],
-        [F.col("t").asc(), F.col("kind").asc()],
-        {"cn": F.col("n"), "cs": F.col("s"), "css": F.col("ss")},
-    ).where(F.col("kind") == 0)
-    ends = cum.where(F.col("edge") == "end").select(
-        "sensor_id", F.col("ref").alias("timestamp"), "cn", "cs", "css"
-    )
-    starts = cum.where(F.col("edge") == "start").select(
-        "sensor_id",
-        F.col("ref").alias("timestamp"),
-        F.col("cn").alias("cn0"),
-        F.col("cs").alias("cs0"),
-        F.col("css").alias("css0"),
-    )
-    win = ends.join(starts, ["sensor_id", "timestamp"]).select(
-        "sensor_id",
-        "timestamp",
-        (F.col("cn") - F.col("cn0")).alias("window_rows"),
-        (F.col("cs") - F.col("cs0")).alias("ws"),
-        (F.col("css") - F.col("css0")).alias("wss"),
-    )
-    n = F.col("window_rows")
-    # n * sum(v^2) - sum(v)^2, exact in decimals: zero exactly when all values are equal
-    spread = n.cast("decimal(20,0)") * F.col("wss") - F.col("ws") * F.col("ws")
-    mean = F.try_divide(F.col("ws").cast("double"), n)
-    var = F.try_divide(spread.cast("double"), (n * (n - 1)).cast("double"))
-    stats = win.where((n >= min_rows) & (spread > 0)).select(
-        "sensor_id",
-        "timestamp",
-        "window_rows",
-        mean.alias("window_mean"),
-        F.sqrt(var).alias("window_std"),
-    )
-    scored = rows.join(stats, ["sensor_id", "timestamp"]).withColumn(
-        "z_score", F.try_divide(F.col("vibration_ms2") - F.col("window_mean"), F.col("window_std"))
+    days = F.sequence("own_day", F.floor((F.col("t") + window_hours * _HOUR_MICROS) / day_micros))
+    before = Window.partitionBy("sensor_id", "day").orderBy("t").rangeBetween(-window_hours * _HOUR_MICROS, -1)
+    scored = (
+        rows.withColumn("day", F.explode(days))
+        .withColumn("window_rows", F.count("vibration_ms2").over(before))
+        .withColumn("window_mean", F.avg("vibration_ms2").over(before))
+        .withColumn("window_std", F.stddev_samp("vibration_ms2").over(before))
+        .where((F.col("day") == F.col("own_day")) & (F.col("window_rows") >= min_rows) & (F.col("window_std") > 0))
+        .withColumn("z_score", (F.col("vibration_ms2") - F.col("window_mean")) / F.col("window_std"))
     )
     return scored.where(F.abs("z_score") > threshold).select(
         "sensor_id", "timestamp", "vibration_ms2", "window_rows", "window_mean", "window_std",

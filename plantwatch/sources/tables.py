@@ -28,23 +28,9 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, OBSERVATIONS)
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin a scan with fewer input splits than cores across all of them.
-
-    Parsing text is CPU-bound; a source that lands as a few large files would
-    otherwise be parsed by a few tasks. Inputs that already have enough splits
-    (the normal case for a large landing zone) are left alone, so no shuffle
-    is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed CSV export lines: file_path, line_no, line, landed_at."""
-    return spread_over_cores(read_table(spark, data_dir, CSV_LINES))
+    return read_table(spark, data_dir, CSV_LINES)
 
 
 def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,27 +38,18 @@ def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, REGISTRY)
 
 
-def _is_single_file(df: DataFrame, path: str) -> bool:
-    """True when the dataset at ``path`` is one file rather than a folder of files."""
-    files = df.inputFiles()
-    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
-
-
 def stream_table(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table as a file stream: new Parquet files under it are picked up as they land.
 
-    Files are taken oldest first (by modification time), so a landing folder is
-    read in arrival order. A table stored as one file is streamed from its
-    folder with a file-name filter.
+    Files are taken oldest first by modification time. ``max_files_per_trigger`` bounds
+    a micro-batch; by default it takes all files that have landed.
     """
     path = table_path(data_dir, table)
-    batch = spark.read.parquet(path)
-    reader = spark.readStream.schema(batch.schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_single_file(batch, path):
-        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
-    return reader.parquet(path)
+    # Streams read folders or patterns; a pattern covers a table of one file as well.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
