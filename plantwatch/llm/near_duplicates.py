@@ -31,8 +31,8 @@ from plantwatch.sources.tables import read_table
 #: A pair with a similarity of exactly 0.8 shares no band with a probability of
 #: (1 - 0.8**5)**32, about 3 in a million.
 BANDS, ROWS_PER_BAND = 32, 5
-#: Shingles in one block of a bucket that is compared in full (8 MB).
-BLOCK_SHINGLES = 1 << 20
+#: Shingles (8 MB) and documents in one block of a bucket that is compared in full.
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1 << 20, 1024
 _CHAIN = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -245,7 +245,7 @@ def _links_within_buckets(bucketed: DataFrame, groups: DataFrame, sets: DataFram
         F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"),
     )
     split = split.where("low < high").groupBy("n", "members").agg(F.min(F.struct("key", "volume")).alias("bucket"))
-    blocks = F.ceil(F.col("bucket.volume") / BLOCK_SHINGLES).cast("long")
+    blocks = F.ceil(F.greatest(F.col("bucket.volume") / BLOCK_SHINGLES, F.col("n") / BLOCK_DOCUMENTS)).cast("long")
     open_buckets = materialize(split.select("bucket.key", blocks.alias("blocks")), "open_buckets")
     placed = grouped.join(open_buckets, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
