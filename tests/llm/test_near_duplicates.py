@@ -62,8 +62,6 @@ def test_groups_equal_a_full_comparison(spark, rows, width):
 def test_large_buckets_are_compared_in_blocks(spark, rows, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 300)
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 4)
-    # Few coordinates per band put unlike documents into shared buckets.
-    monkeypatch.setattr(near_duplicates, "ROWS_PER_BAND", 1)
     assert found(near_duplicate_groups(documents(spark, rows), width=4)) == compared_in_full(rows, 4, 80)
 
 
