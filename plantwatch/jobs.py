@@ -532,9 +532,13 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Streaming ------------------------------------------------------------------------
 
 
-def incremental_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed lines streamed into an append-only Silver table; the table as it stands after."""
-    root = new_output_root(spark, "incremental_silver_stream")
+def incremental_silver_stream(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Landed lines streamed into an append-only Silver table; the table as it stands after.
+
+    With a ``store`` folder the table and the stream's progress stay there, and the
+    next run takes only files that have landed since.
+    """
+    root = store or new_output_root(spark, "incremental_silver_stream")
     lines = stream_table(spark, data_dir, CSV_LINES)
     streams.ingest_silver(lines, f"{root}/silver", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/silver")
@@ -580,9 +584,12 @@ def hourly_fault_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return streams.current_windows(spark, f"{root}/partials")
 
 
-def stream_dedup_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observations de-duplicated as they stream in; the table after the stream."""
-    root = new_output_root(spark, "stream_dedup_observations")
+def stream_dedup_observations(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Observations de-duplicated as they stream in; the table after the stream.
+
+    A ``store`` folder keeps the table and the stream's progress for the next run.
+    """
+    root = store or new_output_root(spark, "stream_dedup_observations")
     streams.dedup_stream(stream_table(spark, data_dir, OBSERVATIONS), f"{root}/table", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/table")
 

@@ -72,14 +72,6 @@ def with_failed_rules(silver: DataFrame) -> DataFrame:
     return silver.withColumn("failed_rules", F.filter(names, lambda x: x.isNotNull()))
 
 
-def split_valid_and_quarantine(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid Silver rows, quarantined rows with failed_rules); together they are the input."""
-    tagged = with_failed_rules(silver)
-    valid = tagged.where(F.size("failed_rules") == 0).drop("failed_rules")
-    quarantine = tagged.where(F.size("failed_rules") > 0)
-    return valid, quarantine
-
-
 def criticality_conflicts(silver: DataFrame) -> DataFrame:
     """Equipment (normalised ID) reported with two or more normalised criticalities."""
     crit = normalised("equipment_criticality")

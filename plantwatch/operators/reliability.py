@@ -91,8 +91,8 @@ def days_since_last_maintenance(silver: DataFrame) -> DataFrame:
 def equipment_health_snapshot(silver: DataFrame) -> DataFrame:
     """The latest reading of each equipment, ties broken by sensor, then highest readings.
 
-    ``min_by`` over a composite ordering key is a hash aggregate, so a hot
-    equipment contributes one candidate per partition before the shuffle.
+    The latest time per equipment comes from a hash aggregate; ties are then broken
+    on the readings of that time only.
     """
     def desc_nulls_last(c: str) -> list[F.Column]:
         return [F.col(c).isNull(), -F.col(c)]
@@ -101,7 +101,6 @@ def equipment_health_snapshot(silver: DataFrame) -> DataFrame:
         return [F.col(c).isNull(), F.col(c)]
 
     order_key = F.struct(
-        -F.unix_micros("timestamp"),
         *asc_nulls_last("sensor_id"),
         *desc_nulls_last("temperature_c"),
         *desc_nulls_last("vibration_ms2"),
@@ -112,8 +111,10 @@ def equipment_health_snapshot(silver: DataFrame) -> DataFrame:
         "timestamp", "sensor_id", "temperature_c", "vibration_ms2", "fault_detected",
         "operational_status",
     )
+    readings = _keyed(silver)
+    latest = readings.groupBy("equipment_id").agg(F.max("timestamp").alias("timestamp"))
     return (
-        _keyed(silver)
+        readings.join(latest, ["equipment_id", "timestamp"])
         .groupBy("equipment_id")
         .agg(F.min_by(picked, order_key).alias("r"))
         .select("equipment_id", "r.*")
