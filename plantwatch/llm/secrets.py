@@ -2,9 +2,10 @@
 
 An entropy candidate is a run of at least WINDOW characters of a key's alphabet. The
 Shannon entropy of every window of WINDOW characters is kept up to date from the
-counts of the character that enters and the one that leaves. A run is reported from
-its first to its last window at or above the limit of its character class, unless an
-allow-list pattern matches it or it overlaps a span of a known form.
+counts of the character that enters and the one that leaves. A run is reported whole if
+one of its windows looks random: its entropy reaches the limit of its characters, and
+letters and digits alternate more often than in names and paths, whose entropy can be as
+high.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ SHORTEST_VALUE = 6
 
 WINDOW = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{20,}+"
-#: Lowest entropy in bits a character of a random-looking window, by character class.
-LIMITS = {"hex": 3.0, "mixed": 4.0}
+#: Lowest entropy in bits a character, and fewest changes between digits, small and capital
+#: letters, of a random-looking window by the letters in it. Nearly all windows of random
+#: keys reach them. With both kinds of letters a window needs a digit, too.
+LIMITS = {"hex": (3.0, 2), "lower": (3.41, 3), "upper": (3.32, 2), "both": (3.65, 4)}
 #: Random-looking strings that are harmless: UUIDs, alphabets written out, documentation samples.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
@@ -76,9 +79,8 @@ def _c_log_c(count: Column) -> Column:
     return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
 
 
-def _random_part(run: Column) -> Column:
-    """First and last position of the run's windows at or above its limit, as (first, last); null without one."""
-    limit = F.when(run.rlike("^[0-9a-fA-F]+$"), LIMITS["hex"]).otherwise(LIMITS["mixed"])
+def _looks_random(run: Column) -> Column:
+    """Whether a window of the run reaches both limits of its characters."""
 
     def slide(x: Column) -> Column:
         def step(state: Column, i: Column) -> Column:
@@ -87,32 +89,68 @@ def _random_part(run: Column) -> Column:
             change = _c_log_c(more + 1) - _c_log_c(more) + _c_log_c(less - 1) - _c_log_c(less)
             total = state["total"] + F.when(enters == leaves, 0.0).otherwise(change)
             counts = F.transform(state["counts"], lambda c, j: c + (j == enters).cast("int") - (j == leaves).cast("int"))
-            random = (i >= WINDOW - 1) & (F.lit(log2(WINDOW)) - total / WINDOW >= x["limit"])
-            return F.struct(
+            changes = state["changes"] + F.get(x["changed"], i) - F.coalesce(F.get(x["changed"], i - WINDOW + 1), F.lit(0))
+            kind = F.get(x["kinds"], i)
+            lower, upper = F.when(kind == "l", i).otherwise(state["lower"]), F.when(kind == "u", i).otherwise(state["upper"])
+            digit, other = F.when(kind == "d", i).otherwise(state["digit"]), F.when(F.get(x["hex"], i), state["other"]).otherwise(i)
+            entropy, first = F.lit(log2(WINDOW)) - total / WINDOW, i - WINDOW + 1
+
+            def reaches(letters: str) -> Column:
+                return (entropy >= LIMITS[letters][0]) & (changes >= LIMITS[letters][1])
+
+            random = (
+                F.when(first < 0, False)
+                .when(other < first, reaches("hex"))
+                .when(upper < first, reaches("lower"))
+                .when(lower < first, reaches("upper"))
+                .otherwise(reaches("both") & (digit >= first))
+            )
+            after = F.struct(
                 counts.alias("counts"),
                 total.alias("total"),
-                F.coalesce(state["first"], F.when(random, i - WINDOW + 1)).alias("first"),
-                F.when(random, i + 1).otherwise(state["last"]).alias("last"),
+                changes.alias("changes"),
+                lower.alias("lower"),
+                upper.alias("upper"),
+                digit.alias("digit"),
+                other.alias("other"),
+                random.alias("random"),
             )
+            return F.when(state["random"], state).otherwise(after)
+
+        start = F.struct(
+            x["zeros"].alias("counts"),
+            F.lit(0.0).alias("total"),
+            F.lit(0).alias("changes"),
+            *(F.lit(-1).alias(last) for last in ("lower", "upper", "digit", "other")),
+            F.lit(False).alias("random"),
+        )
+        return F.aggregate(F.sequence(F.lit(0), F.size(x["codes"]) - 1), start, step, lambda s: s["random"])
 
-        nothing = F.lit(None).cast("int")
-        start = F.struct(x["zeros"].alias("counts"), F.lit(0.0).alias("total"), nothing.alias("first"), nothing.alias("last"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(x["codes"]) - 1), start, step, lambda s: F.struct(s["first"], s["last"]))
+    def coded(x: Column) -> Column:
+        def changed(kind: Column, i: Column) -> Column:
+            pair = F.concat(F.get(x["kinds"], i - 1), kind)
+            # A capital before a small letter begins a word.
+            return F.coalesce(pair.isin("dl", "du", "ld", "lu", "ud").cast("int"), F.lit(0))
 
-    def coded(chars: Column) -> Column:
         return with_value(
-            F.array_distinct(chars),
+            F.array_distinct(x["chars"]),
             lambda alphabet: with_value(
                 F.struct(
-                    F.transform(chars, lambda c: (F.array_position(alphabet, c) - 1).cast("int")).alias("codes"),
+                    F.transform(x["chars"], lambda c: (F.array_position(alphabet, c) - 1).cast("int")).alias("codes"),
                     F.transform(alphabet, lambda _: F.lit(0)).alias("zeros"),
-                    limit.alias("limit"),
+                    F.transform(x["chars"], lambda c: F.lower(c).between("a", "f") | c.between("0", "9")).alias("hex"),
+                    F.transform(x["kinds"], changed).alias("changed"),
+                    x["kinds"].alias("kinds"),
                 ),
                 slide,
             ),
         )
 
-    return with_value(F.filter(F.split(run, ""), lambda c: c != ""), coded)
+    def kind(c: Column) -> Column:
+        return F.when(c.between("0", "9"), "d").when(c.between("a", "z"), "l").when(c.between("A", "Z"), "u").otherwise("-")
+
+    chars = F.filter(F.split(run, ""), lambda c: c != "")
+    return with_value(chars, lambda c: with_value(F.struct(c.alias("chars"), F.transform(c, kind).alias("kinds")), coded))
 
 
 def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
@@ -133,16 +171,7 @@ def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
             _matches(text, "entropy", CANDIDATE),
             lambda r: r["value"].rlike("[0-9]") & r["value"].rlike("[A-Za-z]") & ~F.greatest(*(r["value"].rlike(a) for a in (*allowed, "(?!)"))),
         )
-        parts = F.transform(runs, lambda r: F.struct(r.alias("run"), _random_part(r["value"]).alias("part")))
-        spans = F.transform(
-            F.filter(parts, lambda p: p["part"]["first"].isNotNull()),
-            lambda p: F.struct(
-                (p["run"]["start"] + p["part"]["first"]).alias("start"),
-                p["run"]["rank"].alias("rank"),
-                p["run"]["kind"].alias("kind"),
-                (p["run"]["start"] + p["part"]["last"]).alias("end"),
-            ),
-        )
+        spans = F.transform(F.filter(runs, lambda r: _looks_random(r["value"])), lambda r: r.dropFields("value"))
         new = F.filter(spans, lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
         return F.sort_array(F.concat(base, F.coalesce(new, F.expr(f"cast(array() as {_SPANS})"))))
 
