@@ -6,8 +6,8 @@ state's parameters have a fixed size whatever the vocabulary. Word counts stay a
 table: a fixed number of frequent words is sent to the tasks, and the counts of all
 others are joined.
 
-Baum-Welch adds up expected counts over the partitions. Its first rounds take growing
-shares of the training documents, since the states take shape early; the last takes all.
+Baum-Welch adds up expected counts over the partitions, in every round from all
+training documents.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ OWN_CLASSES, TAIL_CLASSES = 8192, 4096
 END_CLASS = OWN_CLASSES + TAIL_CLASSES
 #: Most frequent words whose counts every task holds (4 MB).
 SENT_WORDS = 1 << 18
-#: One in so many training documents takes part in each round.
-ROUNDS = (16, 16, 8, 8, 4, 2, 1)
+#: Baum-Welch rounds.
+ROUNDS = 7
 #: Weight of the corpus-wide class distribution in a state's own, in tokens.
 PRIOR_TOKENS = 1000.0
 #: Tokens of equally long documents that are processed side by side.
@@ -164,7 +164,7 @@ def _batches(sequences: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarr
 def _forward(model: Model, lengths: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """State probabilities given the text so far, and the scale of each position; both by position."""
     states, scales = np.zeros((*classes.shape, STATES)), np.ones(classes.shape)
-    emits, active = model.emits.T, np.searchsorted(-lengths, -np.arange(len(classes)), side="left")
+    emits, active = np.ascontiguousarray(model.emits.T), np.searchsorted(-lengths, -np.arange(len(classes)), side="left")
     for t in range(len(classes)):
         n = active[t]
         prior = states[t - 1, :n] @ model.moves if t else model.start
@@ -177,7 +177,7 @@ def _forward(model: Model, lengths: np.ndarray, classes: np.ndarray) -> tuple[np
 def _expected(model: Model, lengths: np.ndarray, classes: np.ndarray, sums: Model) -> None:
     """Add the expected starts, moves and emissions of a batch to ``sums``."""
     states, scales = _forward(model, lengths, classes)
-    emits, active = model.emits.T, np.searchsorted(-lengths, -np.arange(len(classes)), side="left")
+    emits, active = np.ascontiguousarray(model.emits.T), np.searchsorted(-lengths, -np.arange(len(classes)), side="left")
     later = np.ones((len(lengths), STATES))
     for t in range(len(classes) - 1, -1, -1):
         n, follows = active[t], active[t + 1] if t + 1 < len(classes) else 0
@@ -209,7 +209,8 @@ def _trained(encoded: DataFrame, vocabulary: Vocabulary) -> Model:
     moves = np.full((STATES, STATES), 0.02 / (STATES - 1)) + np.eye(STATES) * (0.98 - 0.02 / (STATES - 1))
     model = Model(np.full(STATES, 1 / STATES), moves, emits / emits.sum(axis=1, keepdims=True))
     context = encoded.sparkSession.sparkContext
-    for share in ROUNDS if vocabulary.documents else ():
+    training = encoded.where(~F.col("held_out")).select("classes")
+    for _ in range(ROUNDS if vocabulary.documents else 0):
         sent = context.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
@@ -221,8 +222,7 @@ def _trained(encoded: DataFrame, vocabulary: Vocabulary) -> Model:
             at = np.flatnonzero(values)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(values[at])], ["at", "value"])
 
-        some = encoded.where(~F.col("held_out") & (F.pmod(F.xxhash64("row"), F.lit(share)) == 0)).select("classes")
-        counts = some.mapInArrow(expect, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
+        counts = training.mapInArrow(expect, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
         values = np.zeros(STATES + STATES**2 + STATES * (END_CLASS + 1))
         values[counts["at"]] = counts["value"]
         start, moves, emits = np.split(values, [STATES, STATES + STATES**2])

@@ -41,7 +41,7 @@ def test_forward_equals_the_sum_over_all_paths():
 
 
 def test_scores(spark, monkeypatch):
-    monkeypatch.setattr(markov, "ROUNDS", (1,) * 12)
+    monkeypatch.setattr(markov, "ROUNDS", 12)
     monkeypatch.setattr(markov, "PRIOR_TOKENS", 10.0)
     # So few words are sent to the tasks that others are joined.
     monkeypatch.setattr(markov, "SENT_WORDS", 50)
@@ -61,6 +61,15 @@ def test_scores(spark, monkeypatch):
     assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
 
 
+def test_every_training_document_counts_in_every_round(spark):
+    rows = [(i, topical(i, 400), i % 7 == 2) for i in range(40)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    one, many = ({r.doc_id: r for r in markov_scores(docs.repartition(n, "doc_id")).collect()} for n in (1, 7))
+    assert [many[i].score for i in range(40)] == pytest.approx([one[i].score for i in range(40)])
+    held = [one[i] for i, _, h in rows if h]
+    assert sum(r.score for r in held) > 0.97 * sum(r.base_score for r in held)
+
+
 def test_without_training_documents(spark):
     rows = markov_scores(spark.createDataFrame([(1, "a b", True), (2, None, True)], SCHEMA)).collect()
     assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(1, 3, 0, 0), (2, 1, 0, 0)]
