@@ -5,13 +5,16 @@ Shannon entropy of every window of WINDOW characters is kept up to date from the
 counts of the character that enters and the one that leaves. A run is reported whole if
 one of its windows looks random: its entropy reaches the limit of its characters, and
 letters and digits alternate more often than in names and paths, whose entropy can be as
-high.
+high. Known forms and pieces that the allow-list matches are blanked out first, so that
+what stands beside them in a run is judged by itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from math import log2
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +39,13 @@ CANDIDATE = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{20,}+"
 LIMITS = {"hex": (3.0, 2), "lower": (3.41, 3), "upper": (3.32, 2), "both": (3.65, 4)}
 #: Random-looking strings that are harmless: UUIDs, alphabets written out, documentation samples.
 ALLOWED = (
-    r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
+    r"(?i)(?<![0-9a-f])[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-f])",
     r"(?i)abcdefghij|0123456789|qwertyuiop",
     r"(?i)example|placeholder|your[_-]?(api|secret|token|key)",
+    r"^(wJalrXUtnFEMI|K7MDENG)$",
 )
+#: Where a run is cut into the pieces that ALLOWED is matched with: at / and =, and around long words.
+PIECE_ENDS = r"(?<=[/=])|(?=[/=])|(?<![A-Za-z0-9+])(?=[A-Za-z0-9+]{20})|(?<=[A-Za-z0-9+]{20})(?![A-Za-z0-9+])"
 REPLACEMENT = "[secret removed]"
 
 _SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
@@ -153,6 +159,35 @@ def _looks_random(run: Column) -> Column:
     return with_value(chars, lambda c: with_value(F.struct(c.alias("chars"), F.transform(c, kind).alias("kinds")), coded))
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans, which are sorted by start."""
+
+    def blank(so_far: Column, s: Column) -> Column:
+        between = F.substring(text, so_far["at"] + 1, F.greatest(s["start"] - so_far["at"], F.lit(0)))
+        spaces = F.repeat(F.lit(" "), F.greatest(s["end"] - F.greatest(so_far["at"], s["start"]), F.lit(0)))
+        return F.struct(F.greatest(so_far["at"], s["end"]).alias("at"), F.concat(so_far["parts"], F.array(between, spaces)).alias("parts"))
+
+    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
+    return F.aggregate(spans, start, blank, lambda r: F.concat(F.array_join(r["parts"], ""), F.substring(text, r["at"] + 1, F.length(text))))
+
+
+def _candidates(text: Column, allowed: Sequence[str]) -> Column:
+    """The runs of a text without their allowed pieces."""
+    none = F.expr("cast(array() as array<struct<start:int,rank:int,kind:string,end:int,value:string>>)")
+
+    def harmless(piece: Column) -> Column:
+        return reduce(or_, (piece.rlike(a) for a in allowed), F.lit(False))
+
+    def rest(run: Column) -> Column:
+        pieces = F.transform(F.split(run["value"], PIECE_ENDS, -1), lambda p: F.when(harmless(p), F.repeat(F.lit(" "), F.length(p))).otherwise(p))
+        parts = with_value(F.array_join(pieces, ""), lambda value: _matches(value, "entropy", CANDIDATE))
+        moved = F.transform(parts, lambda p: p.withField("start", p["start"] + run["start"]).withField("end", p["end"] + run["start"]))
+        return F.coalesce(moved, none)
+
+    runs = F.flatten(F.transform(F.coalesce(_matches(text, "entropy", CANDIDATE), none), rest))
+    return F.filter(runs, lambda r: r["value"].rlike("[0-9]") & r["value"].rlike("[A-Za-z]"))
+
+
 def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
     """The secrets of a text by start, kind and end, as structs of start, rank, kind and end.
 
@@ -167,13 +202,10 @@ def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
     plain = F.concat(*(F.coalesce(F.transform(k, lambda s: s.dropFields("value")), F.expr(f"cast(array() as {_SPANS})")) for k in known))
 
     def with_random(base: Column) -> Column:
-        runs = F.filter(
-            _matches(text, "entropy", CANDIDATE),
-            lambda r: r["value"].rlike("[0-9]") & r["value"].rlike("[A-Za-z]") & ~F.greatest(*(r["value"].rlike(a) for a in (*allowed, "(?!)"))),
-        )
-        spans = F.transform(F.filter(runs, lambda r: _looks_random(r["value"])), lambda r: r.dropFields("value"))
-        new = F.filter(spans, lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-        return F.sort_array(F.concat(base, F.coalesce(new, F.expr(f"cast(array() as {_SPANS})"))))
+        rest = F.when(F.size(base) > 0, _blanked(text, F.sort_array(base))).otherwise(text)
+        runs = with_value(rest, lambda t: _candidates(t, allowed))
+        new = F.transform(F.filter(runs, lambda r: _looks_random(r["value"])), lambda r: r.dropFields("value"))
+        return F.sort_array(F.concat(base, new))
 
     return with_value(plain, with_random)
 
