@@ -500,7 +500,8 @@ def latest_observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines merged into a Silver table keyed by sensor and time; the latest line wins.
 
     Two deliveries are merged one after the other: the files that landed in the first
-    half of the time covered, and the later ones.
+    half of the time covered, and the later ones. Lines without a landing time belong to
+    the first delivery.
     """
     path = new_output_root(spark, "latest_observation_upsert")
     lines = read_csv_lines(spark, data_dir)
@@ -508,8 +509,9 @@ def latest_observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     if first is None or first == last:
         return incremental.upsert_latest(spark, lines, path)
     half = first + (last - first) / 2
-    incremental.upsert_latest(spark, lines.where(F.col("landed_at") <= half), path)
-    return incremental.upsert_latest(spark, lines.where(F.col("landed_at") > half), path)
+    later = F.coalesce(F.col("landed_at") > half, F.lit(False))
+    incremental.upsert_latest(spark, lines.where(~later), path)
+    return incremental.upsert_latest(spark, lines.where(later), path)
 
 
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

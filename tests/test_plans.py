@@ -103,6 +103,14 @@ def test_upsert_job_matches_latest_line_per_key(spark, odd_dir):
     assert got.select("sensor_id", "timestamp").distinct().count() == keys
 
 
+def test_upsert_job_keeps_lines_without_landing_time(spark):
+    times = [dt.datetime(2024, 1, 5), dt.datetime(2024, 1, 8), None]
+    rows = [(f"{i}.csv", 2, ",".join([f"S{i}", "2024-01-01 00:00:00", "230", "1.5", "10"] + [""] * 22), t) for i, t in enumerate(times)]
+    folder = tempfile.mkdtemp(prefix="upsert-lines-")
+    _lines(spark, rows).write.parquet(f"{folder}/sensor_csv_lines.parquet")
+    assert sorted(r.sensor_id for r in jobs.latest_observation_upsert(spark, folder).collect()) == ["S0", "S1", "S2"]
+
+
 def test_gold_merge_equals_batch_summary_and_remerge_is_noop(spark, odd_dir):
     got = _rows(jobs.gold_incremental_merge(spark, odd_dir))
     want = _rows(jobs.equipment_summary(spark, odd_dir))
