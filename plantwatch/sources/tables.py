@@ -13,6 +13,7 @@ from plantwatch.schema import OBSERVATION_COLUMNS, RAW_EXPORT_SCHEMA
 OBSERVATIONS = "sensor_observations"
 CSV_LINES = "sensor_csv_lines"
 REGISTRY = "equipment_registry"
+MONITOR_READINGS = "monitor_readings"
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -38,6 +39,11 @@ def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, REGISTRY)
 
 
+def read_monitor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of portable condition monitors, one per row."""
+    return read_table(spark, data_dir, MONITOR_READINGS)
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table as a file stream: new Parquet files under it are picked up as they land.
 
