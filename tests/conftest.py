@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["sensor_observations", "sensor_csv_lines", "equipment_registry"]
+TABLES = ["sensor_observations", "sensor_csv_lines", "equipment_registry", "monitor_readings"]
 
 
 def data_root() -> str:
