@@ -7,6 +7,8 @@ and returns the lazy result; nothing is collected to the Spark driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,30 +18,46 @@ from plantwatch.operators import (
     dashboard,
     dependencies,
     diagnostics,
+    event_windows,
+    forecast,
     learning,
     profiling,
     quality,
     reliability,
     summaries,
 )
-from plantwatch.plans import incremental, quality_gate, refresh
+from plantwatch.plans import change_feed, incremental, quality_gate, refresh, trusted
+from plantwatch.plans.publication import Publication
 from plantwatch.plans.workspace import materialize, new_output_root
+from plantwatch.schema import OBSERVATION_COLUMNS
 from plantwatch.sources import csv_lines
 from plantwatch.sources.tables import (
     CSV_LINES,
     OBSERVATIONS,
     read_csv_lines,
+    read_monitor_readings,
     read_observations,
     read_registry,
     stream_table,
 )
-from plantwatch.streaming import streams
+from plantwatch.streaming import incidents, streams
+
+
+#: The first of the two refreshes of ``gold_change_feed`` takes what landed before.
+FIRST_REFRESH_UNTIL = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+
+#: Monday from which on ``weekly_fault_forecast`` forecasts; earlier weeks train it.
+FIRST_FORECAST_WEEK = dt.date(2025, 6, 30)
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.silver_table(read_observations(spark, data_dir))
 
 
+def _silver_from_lines(lines: DataFrame) -> DataFrame:
+    return conform.silver_table(csv_lines.scan_typed(lines).select(*OBSERVATION_COLUMNS))
+
+
 # --- Silver and Gold -------------------------------------------------------
 
 
@@ -186,6 +204,11 @@ def criticality_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.criticality_slice(_a1(spark, data_dir), ["High"])
 
 
+def sliced_overview_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overview page's KPIs and equipment charts restricted to High and Medium criticality."""
+    return dashboard.overview_page(_a1(spark, data_dir), ["High", "Medium"])
+
+
 def faults_by_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faults per equipment, highest first."""
     return dashboard.faults_by_equipment(_a1(spark, data_dir))
@@ -410,6 +433,26 @@ def equipment_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame
     return reliability.equipment_attribute_history(_silver(spark, data_dir))
 
 
+def dependency_fault_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dependency link: readings and faults within 24 hours after the other equipment's fault, and the rest."""
+    return event_windows.dependency_fault_propagation(read_registry(spark, data_dir), read_observations(spark, data_dir))
+
+
+def trigger_alarm_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per equipment: maintenance alarms that a fault followed within 7 days, and faults that one announced."""
+    return event_windows.trigger_alarm_quality(read_observations(spark, data_dir), 7)
+
+
+def maintenance_effect_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fault rate in the 7 days before and after each maintenance of monitored equipment."""
+    return event_windows.maintenance_effect_window(read_monitor_readings(spark, data_dir), 7)
+
+
+def sensor_reassignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitors reported under more than one equipment, with the validity interval of each assignment."""
+    return reliability.sensor_reassignment(read_monitor_readings(spark, data_dir))
+
+
 # --- Dependency graph of the asset register ---------------------------------------
 
 
@@ -433,58 +476,103 @@ def dependency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Batch refreshes and incremental maintenance -------------------------------------
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed CSV to Silver and Gold with all outputs written; returns the criticality report."""
-    root = new_output_root(spark, "full_refresh")
-    return refresh.full_refresh(spark, read_csv_lines(spark, data_dir), root)
+def _publication(spark: SparkSession, job: str, store: str | None) -> Publication:
+    """Where a job publishes its outputs: ``store``, or else a new place."""
+    return Publication(spark, store or new_output_root(spark, job))
+
+
+def full_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Landed CSV to Silver and Gold with all outputs written; returns the criticality report.
+
+    In a ``store`` folder the outputs stay, and the next run replaces them all at once.
+    """
+    with _publication(spark, "full_refresh", store).new_run() as folder:
+        return refresh.full_refresh(spark, read_csv_lines(spark, data_dir), folder)
+
+
+def csv_folder_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """A folder of CSV export files to Silver and Gold with all outputs written; returns Silver as stored.
 
+    Here ``data_dir`` holds the export files, in folders of any depth. In a ``store``
+    folder the outputs stay, and the next run replaces them all at once.
+    """
+    with _publication(spark, "csv_folder_refresh", store).new_run() as folder:
+        return refresh.csv_folder_refresh(spark, data_dir, folder)
 
-def silver_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver written as Parquet (replacing earlier output) and read back."""
-    root = new_output_root(spark, "silver_parquet_sink")
-    return refresh.write_parquet(_silver(spark, data_dir), refresh.RefreshPaths(root).silver)
 
+def silver_parquet_sink(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Silver written as Parquet (replacing earlier output in ``store``) and read back."""
+    with _publication(spark, "silver_parquet_sink", store).new_run() as folder:
+        return refresh.write_parquet(_silver(spark, data_dir), refresh.RefreshPaths(folder).silver)
 
-def equipment_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Equipment summary written as Parquet and read back in key order."""
-    root = new_output_root(spark, "equipment_parquet_sink")
-    back = refresh.write_parquet(_a1(spark, data_dir), refresh.RefreshPaths(root).equipment)
+
+def equipment_parquet_sink(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Equipment summary written as Parquet (replacing earlier output in ``store``) and read back in key order."""
+    with _publication(spark, "equipment_parquet_sink", store).new_run() as folder:
+        back = refresh.write_parquet(_a1(spark, data_dir), refresh.RefreshPaths(folder).equipment)
     return back.orderBy(*[F.col(k).asc_nulls_first() for k in summaries.EQUIPMENT_KEYS])
 
 
-def failure_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failure summary written as Parquet and read back in key order."""
-    root = new_output_root(spark, "failure_parquet_sink")
-    back = refresh.write_parquet(_a2(spark, data_dir), refresh.RefreshPaths(root).failure)
+def failure_parquet_sink(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Failure summary written as Parquet (replacing earlier output in ``store``) and read back in key order."""
+    with _publication(spark, "failure_parquet_sink", store).new_run() as folder:
+        back = refresh.write_parquet(_a2(spark, data_dir), refresh.RefreshPaths(folder).failure)
     return back.orderBy(F.col("failure_type").asc_nulls_first())
 
 
-def equipment_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Equipment summary exported as one headered, sorted CSV file and read back."""
-    path = refresh.RefreshPaths(new_output_root(spark, "equipment_csv_export")).equipment_csv
+def equipment_csv_export(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Equipment summary exported as one headered, sorted CSV file (replacing the one in ``store``) and read back."""
     a1 = _a1(spark, data_dir)
-    refresh.export_csv(a1, path, summaries.EQUIPMENT_KEYS)
+    with _publication(spark, "equipment_csv_export", store).new_run() as folder:
+        path = refresh.RefreshPaths(folder).equipment_csv
+        refresh.export_csv(a1, path, summaries.EQUIPMENT_KEYS)
     return refresh.read_csv_export(spark, path, a1)
 
 
-def failure_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failure summary exported as one headered, sorted CSV file and read back."""
-    path = refresh.RefreshPaths(new_output_root(spark, "failure_csv_export")).failure_csv
+def failure_csv_export(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Failure summary exported as one headered, sorted CSV file (replacing the one in ``store``) and read back."""
     a2 = _a2(spark, data_dir)
-    refresh.export_csv(a2, path, ["failure_type"])
+    with _publication(spark, "failure_csv_export", store).new_run() as folder:
+        path = refresh.RefreshPaths(folder).failure_csv
+        refresh.export_csv(a2, path, ["failure_type"])
     return refresh.read_csv_export(spark, path, a2)
 
 
+def trusted_gold_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Equipment summary over landed lines without repeated files, bad lines and corrected readings.
+
+    Also publishes the kept lines, those set aside with reasons, the skipped files and how
+    many lines met each fate. In a ``store`` folder the next run replaces them all.
+    """
+    return trusted.trusted_refresh(spark, read_csv_lines(spark, data_dir), store or new_output_root(spark, "trusted_gold_refresh"))
+
+
+def gold_change_feed(
+    spark: SparkSession, data_dir: str, store: str | None = None, landed_before: dt.datetime = FIRST_REFRESH_UNTIL
+) -> DataFrame:
+    """Rows of the equipment summary that a second refresh adds or changes, for downstream consumers.
+
+    The first refresh takes the lines that landed before ``landed_before``, the second one
+    all lines. Lines without a landing time belong to the second only.
+    """
+    place, lines = store or new_output_root(spark, "gold_change_feed"), read_csv_lines(spark, data_dir)
+    change_feed.refresh_with_changes(spark, _silver_from_lines(lines.where(F.col("landed_at") < landed_before)), place)
+    return change_feed.refresh_with_changes(spark, _silver_from_lines(lines), place)
+
+
 def silver_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver exposed to SQL as the session view sensor_maintenance, queried back."""
     summaries.register_silver_view(_silver(spark, data_dir))
     return spark.sql(f"SELECT * FROM {summaries.SILVER_VIEW}")
 
 
-def silver_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed observations to Silver and Gold; returns the equipment summary as written."""
-    root = new_output_root(spark, "silver_gold_refresh")
-    return refresh.silver_gold_refresh(spark, read_observations(spark, data_dir), root)
+def silver_gold_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Typed observations to Silver and Gold; returns the equipment summary as written.
+
+    In a ``store`` folder the outputs stay, and the next run replaces them all at once.
+    """
+    with _publication(spark, "silver_gold_refresh", store).new_run() as folder:
+        return refresh.silver_gold_refresh(spark, read_observations(spark, data_dir), folder)
 
 
 def partitioned_silver_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -596,6 +684,16 @@ def stream_dedup_observations(spark: SparkSession, data_dir: str, store: str | N
     return spark.read.parquet(f"{root}/table")
 
 
+def fault_incident_stream(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Faulty readings grouped into incidents as they stream in; all incidents after the stream.
+
+    A ``store`` folder keeps the incidents and the stream's progress for the next run.
+    """
+    root = store or new_output_root(spark, "fault_incident_stream")
+    incidents.faults_to_incidents(stream_table(spark, data_dir, OBSERVATIONS), f"{root}/incidents", f"{root}/checkpoint")
+    return incidents.current_incidents(spark, f"{root}/incidents")
+
+
 # --- Learned jobs ------------------------------------------------------------------------
 
 
@@ -604,6 +702,11 @@ def fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.fault_classifier(_silver(spark, data_dir))
 
 
+def weekly_fault_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of a fault per monitored equipment and week, from what was known before the week."""
+    return forecast.weekly_fault_forecast(read_monitor_readings(spark, data_dir), FIRST_FORECAST_WEEK)
+
+
 def trigger_leakage_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ROC AUC of trigger models without and with failure type."""
     return learning.trigger_leakage_model(_silver(spark, data_dir))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from plantwatch.functions import mean_of_hundredths, round2
 from plantwatch.functions import sqltext as _q
 from plantwatch.operators.summaries import EQUIPMENT_SUMMARY_SQL, FAILURE_SUMMARY_SQL
+from plantwatch.plans.workspace import materialize
 
 
 def _total_faults() -> F.Column:
@@ -109,6 +110,32 @@ def cost_by_criticality(a1: DataFrame) -> DataFrame:
     )
 
 
+def overview_page(a1: DataFrame, values: Sequence[str] | None = None) -> DataFrame:
+    """The overview page's KPI cards and equipment charts under its slicer, one row per figure and item.
+
+    KPIs have no item; the charts have one per equipment and per criticality. All figures
+    are those of the functions above, on the equipment rows of the chosen ``values``.
+    """
+    # Written once, so that the page's parts don't each aggregate the observations.
+    chosen = materialize(slice_by_criticality(a1, values), "overview_equipment")
+
+    def figures(rows: DataFrame, item: F.Column, named: dict[str, str]) -> DataFrame:
+        cells = [F.struct(F.lit(n).alias("figure"), item.cast("string").alias("item"), F.col(c).cast("double").alias("value")) for n, c in named.items()]
+        return rows.select(F.inline(F.array(*cells)))
+
+    kpis = {
+        "total_faults": "total_faults",
+        "maintenance_triggers": "maintenance_triggers",
+        "average_fault_rate": "avg_fault_rate_pct",
+        "average_maintenance_cost": "avg_maintenance_cost_usd",
+    }
+    return (
+        figures(criticality_slice(chosen, None), F.lit(None), kpis)
+        .union(figures(faults_by_equipment(chosen), F.col("equipment_id"), {"faults_by_equipment": "faults"}))
+        .union(figures(cost_by_criticality(chosen), F.col("equipment_criticality"), {"cost_by_criticality": "avg_maintenance_cost_usd"}))
+    )
+
+
 def failure_measure(a2: DataFrame, measure: str) -> DataFrame:
     """One measure of the failure summary per failure type, sorted by type."""
     return a2.select("failure_type", measure).orderBy(F.col("failure_type").asc_nulls_first())
@@ -151,3 +178,12 @@ FROM a1 GROUP BY equipment_criticality ORDER BY equipment_criticality NULLS FIRS
 
 def failure_measure_sql(measure: str) -> str:
     return f"WITH {_A2} SELECT failure_type, {measure} FROM a2 ORDER BY failure_type NULLS FIRST"
+SLICED_OVERVIEW_PAGE_SQL = f"""WITH {_A1},
+chosen AS (SELECT * FROM a1 WHERE equipment_criticality IN ('High', 'Medium'))
+SELECT 'total_faults' AS figure, NULL AS item, CAST({_q.isum('total_faults')} AS DOUBLE) AS value FROM chosen
+UNION ALL SELECT 'maintenance_triggers', NULL, {_q.isum('maintenance_triggers')} FROM chosen
+UNION ALL SELECT 'average_fault_rate', NULL, {_q.mean_of_hundredths('fault_rate_pct')} FROM chosen
+UNION ALL SELECT 'average_maintenance_cost', NULL, {_q.mean_of_hundredths('avg_maintenance_cost_usd')} FROM chosen
+UNION ALL SELECT 'faults_by_equipment', equipment_id, {_q.isum('total_faults')} FROM chosen GROUP BY equipment_id
+UNION ALL SELECT 'cost_by_criticality', equipment_criticality, {_q.mean_of_hundredths('avg_maintenance_cost_usd')}
+FROM chosen GROUP BY equipment_criticality"""

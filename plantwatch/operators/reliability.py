@@ -231,6 +231,29 @@ def rolling_vibration_zscores(
     ).orderBy("sensor_id", "timestamp")
 
 
+def value_runs(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Maximal runs of one ``value`` per ``key`` in the order of (timestamp, value).
+
+    ``rows`` has ``timestamp`` and ``n`` readings per distinct (key, timestamp, value). A run
+    is valid from its first time until the next one starts (``valid_to``, NULL for the
+    last); ``first_pos`` is its first position within the key.
+    """
+    pos = sequence_index(rows, [key], [F.col("timestamp").asc(), F.col(value).asc()], "pos")
+    both = sequence_index(pos, [key, value], [F.col("timestamp").asc()], "pos_in_value")
+    # One row per run; written once because it is read twice (runs and their successors).
+    runs = materialize(
+        both.groupBy(key, value, (F.col("pos") - F.col("pos_in_value")).alias("island")).agg(
+            F.min("timestamp").alias("valid_from"),
+            F.sum("n").cast("bigint").alias("readings"),
+            F.min("pos").alias("first_pos"),
+            F.max("pos").alias("last_pos"),
+        ),
+        "value_runs",
+    )
+    nxt = runs.select(key, (F.col("first_pos") - 1).alias("last_pos"), F.col("valid_from").alias("valid_to"))
+    return runs.join(nxt, [key, "last_pos"], "left").select(key, "valid_from", value, "valid_to", "readings", "first_pos")
+
+
 def equipment_attribute_history(silver: DataFrame) -> DataFrame:
     """Validity intervals of each equipment's reported criticality (normalised text).
 
@@ -240,39 +263,28 @@ def equipment_attribute_history(silver: DataFrame) -> DataFrame:
     rows = (
         _keyed(silver)
         .where(F.col("equipment_criticality").isNotNull())
-        .groupBy("equipment_id", "timestamp", normalised("equipment_criticality").alias("crit"))
+        .groupBy("equipment_id", "timestamp", normalised("equipment_criticality").alias("equipment_criticality"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    pos = sequence_index(rows, ["equipment_id"], [F.col("timestamp").asc(), F.col("crit").asc()], "pos")
-    both = sequence_index(pos, ["equipment_id", "crit"], [F.col("timestamp").asc()], "pos_in_crit")
-    # One row per run; written once because it is read twice (runs and their successors).
-    runs = materialize(
-        both.groupBy(
-            "equipment_id", "crit", (F.col("pos") - F.col("pos_in_crit")).alias("island")
-        ).agg(
-            F.min("timestamp").alias("valid_from"),
-            F.sum("n").alias("readings"),
-            F.min("pos").alias("first_pos"),
-            F.max("pos").alias("last_pos"),
-        ),
-        "criticality_runs",
-    )
-    nxt = runs.select(
-        "equipment_id",
-        (F.col("first_pos") - 1).alias("last_pos"),
-        F.col("valid_from").alias("valid_to"),
-    )
-    return (
-        runs.join(nxt, ["equipment_id", "last_pos"], "left")
-        .select(
-            "equipment_id",
-            "valid_from",
-            F.col("crit").alias("equipment_criticality"),
-            "valid_to",
-            F.col("readings").cast("bigint").alias("readings"),
-        )
-        .orderBy("equipment_id", "valid_from", "equipment_criticality")
+    runs = value_runs(rows, "equipment_id", "equipment_criticality").drop("first_pos")
+    return runs.orderBy("equipment_id", "valid_from", "equipment_criticality")
+
+
+def sensor_reassignment(readings: DataFrame) -> DataFrame:
+    """Validity intervals of the equipment that a sensor is reported under, for sensors with more than one.
+
+    Sensors are compared exactly and equipment by normalised ID. A single reading under
+    another equipment is an interval too, and a return to an earlier equipment a new one.
+    """
+    rows = (
+        _keyed(readings)
+        .where(F.col("sensor_id").isNotNull())
+        .groupBy("sensor_id", "timestamp", "equipment_id")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    runs = value_runs(rows, "sensor_id", "equipment_id")
+    moved = (F.col("first_pos") > 1) | F.col("valid_to").isNotNull()
+    return runs.where(moved).drop("first_pos").orderBy("sensor_id", "valid_from", "equipment_id")
 
 
 # --- The same results in plain SQL (DuckDB dialect) --------------------------
@@ -375,3 +387,23 @@ SELECT equipment_id, valid_from, crit AS equipment_criticality,
        lead(valid_from) OVER (PARTITION BY equipment_id ORDER BY valid_from, crit) AS valid_to,
        CAST(readings AS BIGINT) AS readings
 FROM runs ORDER BY 1, 2, 3"""
+
+SENSOR_REASSIGNMENT_SQL = f"""
+WITH r AS (
+  SELECT sensor_id, "timestamp" AS seen, {_NORM_ID} AS equipment_id FROM monitor_readings
+  WHERE sensor_id IS NOT NULL AND "timestamp" IS NOT NULL AND equipment_id IS NOT NULL
+),
+b AS (
+  SELECT *, coalesce(equipment_id <> lag(equipment_id) OVER (PARTITION BY sensor_id ORDER BY seen, equipment_id), true) AS begins
+  FROM r
+),
+g AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY sensor_id ORDER BY seen, equipment_id ROWS UNBOUNDED PRECEDING) AS run FROM b
+),
+runs AS (
+  SELECT sensor_id, run, min(seen) AS valid_from, any_value(equipment_id) AS equipment_id, count(*) AS readings
+  FROM g GROUP BY sensor_id, run
+)
+SELECT sensor_id, valid_from, equipment_id, lead(valid_from) OVER (PARTITION BY sensor_id ORDER BY run) AS valid_to, readings
+FROM runs QUALIFY count(*) OVER (PARTITION BY sensor_id) > 1
+"""

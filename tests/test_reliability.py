@@ -67,3 +67,11 @@ def test_streak_and_history_small_case(spark):
     assert s.streak_start == t0 + dt.timedelta(hours=3)
     hist = [(r.equipment_criticality, r.readings) for r in reliability.equipment_attribute_history(silver).collect()]
     assert hist == [("HIGH", 3), ("LOW", 4), ("HIGH", 1)]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_sensor_reassignment_equals_sql(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    found = jobs.sensor_reassignment(spark, folder).collect()
+    assert found
+    assert_same_rows(found, duck_for(folder).execute(reliability.SENSOR_REASSIGNMENT_SQL).fetchall())

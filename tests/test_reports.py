@@ -63,3 +63,10 @@ def test_matches_sql(spark, request, name, sql, ordered, which):
     got = getattr(jobs, name)(spark, data_dir).collect()
     want = duck_for(data_dir).execute(sql).fetchall()
     assert_same_rows(got, want, ordered=ordered)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_overview_page_equals_sql(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    found = jobs.sliced_overview_page(spark, folder).collect()
+    assert_same_rows(found, duck_for(folder).execute(dashboard.SLICED_OVERVIEW_PAGE_SQL).fetchall())
