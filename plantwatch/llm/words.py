@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,9 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
-def _byte_values() -> np.ndarray:
-    values = _SEED.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    return values
-
-
-_BYTE_VALUES = _byte_values()
+_EXACT_VALUES = _SEED.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTE_VALUES = _EXACT_VALUES.copy()
+_BYTE_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
 _IS_WORD_BYTE = np.ones(256, dtype=bool)
 _IS_WORD_BYTE[list(SEPARATORS)] = False
 
@@ -55,23 +52,40 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return _block_powers(base)[:n] if n <= 2 * BLOCK_BYTES else _new_powers(base, n)
 
 
+class Words(NamedTuple):
+    """All words of some texts in order: their hashes, each text's first word, and their places in the bytes."""
+
+    hashes: np.ndarray
+    #: One entry more than texts.
+    text_starts: np.ndarray
+    raw: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words start (one entry more than texts).
 
     ``texts`` is a string or large_string array; a null text has no words.
     """
+    return located_words(texts)[:2]
+
+
+def located_words(texts: pa.Array, exact: bool = False) -> Words:
+    """``word_hashes`` with the words' places; if ``exact``, A-Z differ from a-z."""
     if not pa.types.is_large_string(texts.type):
         texts = texts.cast(pa.large_string())
     if texts.null_count:
         texts = texts.fill_null("")
+    none = np.zeros(0, np.int64)
     if len(texts) == 0:
-        return np.zeros(0, np.uint64), np.zeros(1, np.int64)
+        return Words(none.astype(np.uint64), np.zeros(1, np.int64), none.astype(np.uint8), none, none)
     _, offsets, data = texts.buffers()
     ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]] if data is not None else np.zeros(0, np.uint8)
     ends = ends - ends[0]
     if len(raw) == 0:
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        return Words(none.astype(np.uint64), np.zeros(len(texts) + 1, np.int64), raw, none, none)
     inside = np.empty(len(raw) + 2, bool)
     inside[[0, -1]] = False
     np.take(_IS_WORD_BYTE, raw, out=inside[1:-1])
@@ -83,9 +97,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     last[cuts - 1] = inside[1:-1][cuts - 1]
     starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
     sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[raw] * _powers(_BASE, len(raw)), out=sums[1:])
+    values = _EXACT_VALUES if exact else _BYTE_VALUES
+    np.cumsum(values[raw] * _powers(_BASE, len(raw)), out=sums[1:])
     hashes = (sums[stops] - sums[starts]) * _powers(_BASE_INVERSE, len(raw))[starts]
-    return mixed(hashes), np.searchsorted(starts, ends)
+    return Words(mixed(hashes), np.searchsorted(starts, ends), raw, starts, stops)
 
 
 def text_blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, pa.Array]]:
