@@ -1,10 +1,12 @@
 """Exact nearest vectors by inner product, in three phases with a uniform threshold.
 
 A score is the sum of partial scores over SLICES ranges of dimensions. First, every part
-of the vectors lists its best partial scores per range; the exact scores of the listed
-vectors give a cutoff that the final results can't fall below. A score at the cutoff
-needs a partial score of at least cutoff / SLICES in some range, so that the second
-phase collects only vectors with one. Their remaining partial scores are then added up.
+of the vectors lists its best partial scores per range and, from them, its best scores.
+The k-th best of all parts is a cutoff that the final results can't fall below. What a
+part didn't list scores no more than its lowest listed partial scores together; where
+that reaches the cutoff, the part is searched again. A score at the cutoff needs a
+partial score of at least cutoff / SLICES in some range, so that only vectors with one
+are collected and have their remaining partial scores added up.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from plantwatch.plans.workspace import materialize
 from plantwatch.sources.tables import read_table
 
 SLICES = 4
+#: Vectors that a part lists per query and range.
+LISTED = 256
 #: Rows of one part of the vectors, of one block of the queries, and queries scored at a time.
 PART_ROWS, BLOCK_ROWS, STEP_ROWS = 8192, 4096, 256
 
@@ -44,20 +48,30 @@ def _partial_scores(queries: pd.DataFrame, vectors: pd.DataFrame) -> Iterator[tu
         yield some, np.stack([q[some, a:b] @ v[:, a:b].T for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
 
 
-def _local_cutoffs(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """Per query, the k-th exact score among the vectors on the part's lists; none if they are fewer."""
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[list[int], list[int]]:
+    """Ids and scores of the k best, ties by smaller id."""
+    best = np.lexsort((ids, -scores))[:k]
+    return ids[best].tolist(), scores[best].astype(np.int64).tolist()
 
-    def of(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
+
+def _local_lists(k: int) -> Callable[[tuple, pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Per query, the part's k best listed vectors, and the most that an unlisted one can score (null if all are listed)."""
+
+    def of(key: tuple, queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         found = []
-        if len(queries) and len(vectors) > k:
+        if len(queries) and len(vectors):
+            ids = vectors["id"].to_numpy()
             for some, partial in _partial_scores(queries, vectors):
-                # One more than k, since the query itself may be on a list.
-                listed = np.argpartition(-partial, min(k, len(vectors) - 1), axis=2)[:, :, : k + 1]
                 for i, query in enumerate(queries["id"].to_numpy()[some]):
-                    at = np.unique(listed[:, i])
-                    at = at[vectors["id"].to_numpy()[at] != query]
-                    found.append((query, int(np.sort(partial[:, i, at].sum(axis=0))[-k])))
-        return pd.DataFrame(found, columns=["id", "cutoff"]).astype("int64")
+                    others = np.flatnonzero(ids != query)
+                    own, listed, most = partial[:, i, others], np.arange(len(others)), None
+                    if len(others) > LISTED:
+                        cut = len(others) - LISTED
+                        order = np.argpartition(own, cut, axis=1)
+                        most = int(np.take_along_axis(own, order[:, cut : cut + 1], 1).sum())
+                        listed = np.unique(order[:, cut:])
+                    found.append((query, key[0], most, *_best(ids[others[listed]], own[:, listed].sum(axis=0), k)))
+        return pd.DataFrame(found, columns=["id", "part", "most", "ids", "scores"]).astype({"most": "Int64"})
 
     return of
 
@@ -71,13 +85,8 @@ def _sufficient(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
             ids = vectors["id"].to_numpy()
             for some, partial in _partial_scores(queries, vectors):
                 for i, (query, cutoff) in enumerate(queries[["id", "cutoff"]].iloc[some].itertuples(index=False)):
-                    enough = ids != query
-                    if not pd.isna(cutoff):
-                        enough &= (partial[:, i] * SLICES >= cutoff).any(axis=0)
-                    at = np.flatnonzero(enough)
-                    scores = partial[:, i, at].sum(axis=0).astype(np.int64)
-                    best = np.lexsort((ids[at], -scores))[:k]
-                    found += [(query, ids[at[j]], scores[j]) for j in best]
+                    at = np.flatnonzero((ids != query) & (partial[:, i] * SLICES >= cutoff).any(axis=0))
+                    found += [(query, *pair) for pair in zip(*_best(ids[at], partial[:, i, at].sum(axis=0), k), strict=True)]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
 
     return of
@@ -109,9 +118,16 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     parted = vectors.withColumn("part", dealt(parts)).withColumn("block", every(blocks)).groupBy("part", "block")
     queries = materialize(vectors.where(is_query).dropDuplicates(["id"]).withColumn("block", dealt(blocks)), "query_codes")
     asked = queries.withColumn("part", every(parts)).groupBy("part", "block")
-    cutoffs = asked.cogroup(parted).applyInPandas(_local_cutoffs(k), "id long, cutoff long").groupBy("id").agg(F.max("cutoff").alias("cutoff"))
-    bounded = queries.join(materialize(cutoffs, "score_cutoffs"), "id", "left").withColumn("part", every(parts)).groupBy("part", "block")
-    found = bounded.cogroup(parted).applyInPandas(_sufficient(k), "query_id long, vec_id long, score long")
+    lists = materialize(asked.cogroup(parted).applyInPandas(_local_lists(k), "id long, part int, most long, ids array<long>, scores array<long>"), "score_lists")
+    by_score = Window.partitionBy("id").orderBy(F.desc("cutoff"))
+    cutoffs = lists.select("id", F.explode("scores").alias("cutoff")).withColumn("place", F.row_number().over(by_score)).where(F.col("place") == k)
+    unsure = materialize(lists.join(cutoffs, "id").where("most >= cutoff").select("id", "part", "cutoff"), "open_parts")
+    sure = lists.join(unsure, ["id", "part"], "left_anti").select(F.col("id").alias("query_id"), F.inline(F.arrays_zip("ids", "scores")))
+    again = queries.join(unsure, "id")
+    asked_again = again.select("part", F.col("block").alias("asking")).distinct()
+    searched = vectors.withColumn("part", dealt(parts)).join(asked_again, "part").groupBy("part", "asking")
+    collected = again.groupBy("part", "block").cogroup(searched).applyInPandas(_sufficient(k), "query_id long, vec_id long, score long")
+    found = sure.toDF("query_id", "vec_id", "score").union(collected)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
