@@ -11,7 +11,7 @@ what stands beside them in a run is judged by itself.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from math import log2
 from operator import or_
@@ -19,7 +19,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantwatch.llm.text_columns import with_value
+from plantwatch.llm.text_columns import in_blocks, sums_before, with_value
 from plantwatch.sources.tables import read_table
 
 #: Known forms in the order in which spans of one start are listed.
@@ -59,19 +59,18 @@ def _matches(text: Column, kind: str, pattern: str, group: int = 0) -> Column:
     rank = [*FORMS, "entropy"].index(kind)
 
     def placed(x: Column) -> Column:
-        def add(so_far: Column, m: Column) -> Column:
-            start = so_far["at"] + F.length(m["between"])
-            end = start + F.length(m["match"])
-            span = F.struct(
-                start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"), m["value"].alias("value")
+        sizes = F.zip_with(F.slice(x["between"], 1, F.size(x["match"])), x["match"], lambda b, m: F.struct(F.length(b).alias("b"), F.length(m).alias("m")))
+
+        def spans(z: Column) -> Column:
+            before = sums_before(F.transform(z, lambda s: s["b"] + s["m"]))
+            places = F.zip_with(z, before, lambda s, at: F.struct((at + s["b"]).alias("start"), (at + s["b"] + s["m"]).alias("end")))
+            return F.zip_with(
+                places,
+                x["value"],
+                lambda p, v: F.struct(p["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), p["end"].alias("end"), v.alias("value")),
             )
-            return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
 
-        parts = F.transform(
-            x["match"], lambda m, i: F.struct(F.get(x["between"], i).alias("between"), m.alias("match"), F.get(x["value"], i).alias("value"))
-        )
-        none = F.expr("cast(array() as array<struct<start:int,rank:int,kind:string,end:int,value:string>>)")
-        return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda r: r["spans"])
+        return with_value(sizes, spans)
 
     found = F.struct(
         F.split(text, pattern, -1).alias("between"),
@@ -159,16 +158,45 @@ def _looks_random(run: Column) -> Column:
     return with_value(chars, lambda c: with_value(F.struct(c.alias("chars"), F.transform(c, kind).alias("kinds")), coded))
 
 
-def _blanked(text: Column, spans: Column) -> Column:
-    """The text with spaces in place of the spans, which are sorted by start."""
+def _edited(text: Column, spans: Column, filling: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``filling(at, span)`` in place of each span; ``at`` is where the text before it has been dealt with.
+
+    ``spans`` are sorted by start and may overlap. They are replaced in blocks, each within
+    its own piece of the text, because finding a position in a text takes time in
+    proportion to it.
+    """
+
+    def piece(x: Column, begin: Column) -> Column:
+        stop = F.greatest(begin, x["last"])
+
+        def replaced(region: Column) -> Column:
+            def edit(so_far: Column, s: Column) -> Column:
+                between = F.substring(region, so_far["at"] - begin + 1, F.greatest(s["start"] - so_far["at"], F.lit(0)))
+                parts = F.concat(so_far["parts"], F.array(between, filling(so_far["at"], s)))
+                return F.struct(F.greatest(so_far["at"], s["end"]).alias("at"), parts.alias("parts"))
 
-    def blank(so_far: Column, s: Column) -> Column:
-        between = F.substring(text, so_far["at"] + 1, F.greatest(s["start"] - so_far["at"], F.lit(0)))
-        spaces = F.repeat(F.lit(" "), F.greatest(s["end"] - F.greatest(so_far["at"], s["start"]), F.lit(0)))
-        return F.struct(F.greatest(so_far["at"], s["end"]).alias("at"), F.concat(so_far["parts"], F.array(between, spaces)).alias("parts"))
+            start = F.struct(begin.alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
+            return F.aggregate(x["spans"], start, edit, lambda r: F.array_join(r["parts"], ""))
 
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
-    return F.aggregate(spans, start, blank, lambda r: F.concat(F.array_join(r["parts"], ""), F.substring(text, r["at"] + 1, F.length(text))))
+        return with_value(F.substring(text, begin + 1, stop - begin), replaced)
+
+    def joined(blocks: Column) -> Column:
+        def begin(i: Column) -> Column:
+            return F.coalesce(F.array_max(F.transform(F.slice(blocks, F.lit(1), i), lambda b: b["last"])), F.lit(0))
+
+        pieces = F.transform(blocks, lambda b, i: with_value(begin(i), lambda at: piece(b, at)))
+        done = begin(F.size(blocks))
+        return F.concat(F.array_join(pieces, ""), F.substring(text, done + 1, F.length(text)))
+
+    def block(some: Column) -> Column:
+        return F.struct(some.alias("spans"), F.array_max(F.transform(some, lambda s: s["end"])).alias("last"))
+
+    return with_value(spans, lambda s: with_value(in_blocks(s, block), joined))
+
+
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans, which are sorted by start."""
+    return _edited(text, spans, lambda at, s: F.repeat(F.lit(" "), F.greatest(s["end"] - F.greatest(at, s["start"]), F.lit(0))))
 
 
 def _candidates(text: Column, allowed: Sequence[str]) -> Column:
@@ -188,46 +216,41 @@ def _candidates(text: Column, allowed: Sequence[str]) -> Column:
     return F.filter(runs, lambda r: r["value"].rlike("[0-9]") & r["value"].rlike("[A-Za-z]"))
 
 
-def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
-    """The secrets of a text by start, kind and end, as structs of start, rank, kind and end.
+def _with(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``rows`` with a further column, evaluated once however often it is used later."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def with_secret_spans(rows: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
+    """``rows`` with ``spans``, the secrets of ``text`` by start, kind and end as structs of start, rank, kind and end.
 
     Positions count code points from 0; end is exclusive. Kinds are those of FORMS and
-    ``entropy``. A null text has none.
+    ``entropy``. A null text has none. The columns ``known``, ``rest`` and ``runs`` are added, too.
     """
-    text = F.coalesce(text, F.lit(""))
+    text = F.coalesce("text", F.lit(""))
+    none = F.expr(f"cast(array() as {_SPANS})")
     known = []
     for kind, pattern in FORMS.items():
-        spans = _matches(text, kind, pattern, 2 if kind == "assign" else 0)
-        known.append(F.filter(spans, lambda s: F.length(s["value"]) >= SHORTEST_VALUE))
-    plain = F.concat(*(F.coalesce(F.transform(k, lambda s: s.dropFields("value")), F.expr(f"cast(array() as {_SPANS})")) for k in known))
-
-    def with_random(base: Column) -> Column:
-        rest = F.when(F.size(base) > 0, _blanked(text, F.sort_array(base))).otherwise(text)
-        runs = with_value(rest, lambda t: _candidates(t, allowed))
-        new = F.transform(F.filter(runs, lambda r: _looks_random(r["value"])), lambda r: r.dropFields("value"))
-        return F.sort_array(F.concat(base, new))
-
-    return with_value(plain, with_random)
+        long_enough = F.filter(_matches(text, kind, pattern, 2 if kind == "assign" else 0), lambda s: F.length(s["value"]) >= SHORTEST_VALUE)
+        known.append(F.coalesce(F.transform(long_enough, lambda s: s.dropFields("value")), none))
+    rows = _with(rows, "known", F.sort_array(F.concat(*known)))
+    rows = _with(rows, "rest", F.when(F.size("known") > 0, _blanked(text, F.col("known"))).otherwise(text))
+    rows = _with(rows, "runs", _candidates(F.col("rest"), allowed))
+    random = F.transform(F.filter("runs", lambda r: _looks_random(r["value"])), lambda r: r.dropFields("value"))
+    return _with(rows, "spans", F.sort_array(F.concat("known", random)))
 
 
 def _without(text: Column, spans: Column) -> Column:
-    def cut(so_far: Column, s: Column) -> Column:
-        gap = F.when(s["start"] >= so_far["at"], F.array(F.substring(text, so_far["at"] + 1, s["start"] - so_far["at"]), F.lit(REPLACEMENT)))
-        return F.struct(
-            F.greatest(so_far["at"], s["end"]).alias("at"),
-            F.concat(so_far["parts"], F.coalesce(gap, F.expr("cast(array() as array<string>)"))).alias("parts"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
-    return F.aggregate(
-        spans, start, cut, lambda r: F.concat(F.array_join(r["parts"], ""), F.substring(text, r["at"] + 1, F.length(text)))
-    )
+    return _edited(text, spans, lambda at, s: F.when(s["start"] >= at, F.lit(REPLACEMENT)).otherwise(F.lit("")))
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:
     """The documents with each secret of ``text`` replaced; rows, other columns and null texts stay as they are."""
-    spans = with_value(secret_spans(F.col("text")), lambda s: F.when(F.size(s) > 0, _without(F.col("text"), s)).otherwise(F.col("text")))
-    return docs.withColumn("text", spans)
+    # Under numbers, so that no column has the name of one that the scan adds.
+    numbered = {f"column {i}": c for i, c in enumerate(docs.columns)}
+    found = with_secret_spans(docs.toDF(*numbered).withColumn("text", F.col(f"column {docs.columns.index('text')}")))
+    text = F.when(F.size("spans") > 0, _without(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
+    return found.select(*((text if c == "text" else F.col(n)).alias(c) for n, c in numbered.items()))
 
 
 def _of_kind(spans: Column, kind: str) -> Column:
@@ -238,13 +261,12 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def _summary(spans: Column) -> Column:
-    counts = (F.size(_of_kind(spans, kind)).cast("long").alias(f"n_{kind}") for kind in FORMS)
-    known = F.filter(spans, lambda s: s["kind"] != "entropy")
-    return F.struct(*counts, F.sha2(_listed(known), 256).alias("base_sha256"), _listed(spans).alias("spans"))
-
-
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts of the known forms, and the spans as text."""
-    docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", with_value(secret_spans(F.col("text")), _summary).alias("found")).select("doc_id", "found.*")
+    found = with_secret_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        *(F.size(_of_kind(F.col("known"), kind)).cast("long").alias(f"n_{kind}") for kind in FORMS),
+        F.sha2(_listed(F.col("known")), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
