@@ -154,7 +154,9 @@ def dataset_manifest(rows: DataFrame) -> DataFrame:
     send_package(rows.sparkSession)
     kept = [c for c in rows.columns if c not in ("subroot", "root", "path")]
     order = [F.col("doc_id").asc_nulls_first(), F.col("digest")]
-    leaves = sequence_index(rows.select(F.col("source").alias("tree"), "doc_id", "digest", F.struct(*kept).alias("leaf")), ["tree"], order, "place")
+    # Written first, so that the rows are hashed once and not for each pass that puts them in order.
+    hashed = materialize(rows.select(F.col("source").alias("tree"), "doc_id", "digest", F.struct(*kept).alias("leaf")), "manifest_leaves")
+    leaves = sequence_index(hashed, ["tree"], order, "place")
     documents, subroots = tree_proofs(leaves.withColumn("place", F.col("place") - 1))
     sources = sequence_index(subroots, [], [F.col("tree").asc_nulls_first()], "place")
     above, roots = tree_proofs(sources.select(F.lit(0).alias("tree"), F.col("place") - 1, "digest", F.struct("tree").alias("leaf")).toDF("tree", "place", "digest", "leaf"))

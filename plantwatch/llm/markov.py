@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantwatch.llm.executors import send_package
@@ -86,7 +86,11 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
 
 def _vocabulary(counts: DataFrame, documents: int) -> Vocabulary:
-    frequent = counts.orderBy(F.desc("count"), "word").limit(SENT_WORDS).toPandas()
+    # Only words at or above a count that few enough words reach leave the executors.
+    reached = F.sum("words").over(Window.orderBy(F.desc("count")))
+    sizes = counts.groupBy("count").agg(F.count("*").alias("words")).withColumn("reached", reached)
+    lowest = sizes.where(F.col("reached") <= SENT_WORDS).agg(F.min("count")).first()[0]
+    frequent = counts.where(F.col("count") >= F.lit(lowest)).toPandas().sort_values(["count", "word"], ascending=[False, True])
     words, n = frequent["word"].to_numpy(np.int64), frequent["count"].to_numpy(np.int64)
     classes = np.where(np.arange(len(words)) < OWN_CLASSES, np.arange(len(words)), _tail_class(words))
     of_tail = F.col("word").bitwiseAND(F.lit(TAIL_CLASSES - 1)).cast("int")

@@ -217,12 +217,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents that ``near_duplicate_groups`` keeps, with the columns of ``docs``.
+    """One document of each near-duplicate group and all documents without a twin, with the columns of ``docs``.
 
-    Of rows that share an id, one stays; rows without an id all stay.
+    The document with the smallest id stays, and one without an id only if no other is
+    in its group. Rows that share an id stay or go together; of those with equal texts,
+    one stays.
     """
-    kept = materialize(near_duplicate_groups(docs, width, percent).where("kept").select("doc_id"), "kept_documents")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(docs.where("doc_id is null"))
+    # Rows without an id are told apart by their texts, under numbers above all ids in use.
+    text_id = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    keyed = docs.select("*", F.coalesce(F.col("doc_id").cast("long"), text_id).alias("document key"), F.xxhash64("text").alias("text key"))
+    groups = near_duplicate_groups(keyed.select(F.col("document key").alias("doc_id"), "text"), width, percent)
+    kept = materialize(groups.where("kept").select(F.col("doc_id").alias("document key")), "kept_documents")
+    return keyed.join(kept, "document key", "left_semi").dropDuplicates(["document key", "text key"]).select(docs.columns)
 
 
 def _links_within_buckets(bucketed: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

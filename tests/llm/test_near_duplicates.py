@@ -77,9 +77,18 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     docs = docs.selectExpr("*", "7 as component_id", "8 as id", "'x' as key")
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id or 0, r.component_id, r.id) for r in kept.collect()) == [(i, 7, 8) for i in (0, 1, 3, 4, 5)]
+    assert sorted((r.doc_id or 0, r.component_id, r.id) for r in kept.collect()) == [(i, 7, 8) for i in (1, 3, 4, 5)]
 
 
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert near_duplicate_groups(docs).isEmpty() and without_near_duplicates(docs).isEmpty()
+
+
+def test_shared_and_missing_ids_lose_no_text(spark):
+    one, two, three = (" ".join(prose(i, 60)) for i in (1, 2, 3))
+    rows = [(1, one), (1, two), (1, one), (None, three), (None, three), (None, three + " more"), (None, two), (None, None), (2, None), (None, None)]
+    kept = without_near_duplicates(documents(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:200]) for r in kept if r.text and r.doc_id) == sorted([(1, one[:200]), (1, two[:200])])
+    without_id = [r.text for r in kept if r.doc_id is None]
+    assert len(without_id) == 2 and None in without_id and any(t and t.startswith(three) for t in without_id)
