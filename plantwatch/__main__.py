@@ -2,8 +2,7 @@
 
 Without ``--out`` the first rows are printed. With it, the result is written to that
 new folder in the chosen format; an existing one is left alone and stops the job.
-``--store`` names the folder in which a stream keeps its table and progress between
-runs. The Spark session comes from the environment (``spark-submit`` settings or a
+``--store`` names the folder in which a job keeps its tables and progress between runs. The Spark session comes from the environment (``spark-submit`` settings or a
 local default).
 """
 
@@ -34,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(known))
     parser.add_argument("data_dir", help="folder holding <table>.parquet datasets")
     parser.add_argument("--out", help="write the result here instead of printing it")
-    parser.add_argument("--store", help="folder that a stream continues from")
+    parser.add_argument("--store", help="folder in which a job keeps its tables between runs")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     args = parser.parse_args(argv)
