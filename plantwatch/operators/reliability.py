@@ -9,7 +9,7 @@ order of readings within a sensor or equipment is built on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plantwatch.functions import exact_mean, normalised, round2, sum_or_null, utc_date, utc_month
@@ -201,28 +201,56 @@ def sensor_reporting_gaps(silver: DataFrame, min_hours: float = 24.0) -> DataFra
     return pairs.where(F.col("gap_hours") > min_hours).orderBy("sensor_id", "gap_start")
 
 
+def _spread(x: Column, over: WindowSpec) -> Column:
+    """Count, sum, mean, sum of squared deviations and range of the values in a window."""
+    n = F.count(x).over(over)
+    return F.struct(
+        n.alias("n"),
+        F.coalesce(F.sum(x).over(over), F.lit(0.0)).alias("total"),
+        F.avg(x).over(over).alias("mean"),
+        F.coalesce(F.var_pop(x).over(over) * n, F.lit(0.0)).alias("squares"),
+        F.min(x).over(over).alias("low"),
+        F.max(x).over(over).alias("high"),
+    )
+
+
 def rolling_vibration_zscores(
     silver: DataFrame, window_hours: int = 24, min_rows: int = 5, threshold: float = 3.0
 ) -> DataFrame:
     """Readings whose vibration is more than ``threshold`` sample deviations from the mean
     of the same sensor's readings in the preceding ``window_hours`` (current time excluded).
 
-    A reading counts for its own UTC day and, as context, for the days that its
-    window reaches into. Each task then needs one sensor and day with the readings
-    before it, however long the sensor has reported. One scan and one shuffle.
+    Time is cut into blocks as long as the window, so a window is the end of one block and
+    the start of the next. Both are running statistics: their cost per reading doesn't
+    depend on how densely a sensor reports. Each task needs one sensor and block with the
+    readings of the block before it. One scan and one shuffle.
     """
-    t, day_micros = F.unix_micros("timestamp"), 24 * _HOUR_MICROS
+    length = window_hours * _HOUR_MICROS
     rows = silver.where("sensor_id is not null and timestamp is not null and vibration_ms2 is not null").select(
-        "sensor_id", "timestamp", "vibration_ms2", t.alias("t"), F.floor(t / day_micros).alias("own_day")
+        "sensor_id", "timestamp", "vibration_ms2", F.unix_micros("timestamp").alias("t")
+    )
+    # A reading enters the windows right after its own time, and leaves them in the next block after t + length.
+    events = rows.withColumn("earlier", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
+        "at", F.when(F.col("earlier"), F.col("t") + length).otherwise(F.col("t"))
+    )
+    block = Window.partitionBy("sensor_id", F.floor(F.col("at") / length))
+    not_left = block.orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    entered = block.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    parts = events.select(
+        "*",
+        _spread(F.when(F.col("earlier"), F.col("vibration_ms2")), not_left).alias("a"),
+        _spread(F.when(~F.col("earlier"), F.col("vibration_ms2")), entered).alias("b"),
     )
-    days = F.sequence("own_day", F.floor((F.col("t") + window_hours * _HOUR_MICROS) / day_micros))
-    before = Window.partitionBy("sensor_id", "day").orderBy("t").rangeBetween(-window_hours * _HOUR_MICROS, -1)
+    a, b = F.col("a"), F.col("b")
+    n = a["n"] + b["n"]
+    between = F.when((a["n"] > 0) & (b["n"] > 0), (a["mean"] - b["mean"]) ** 2 * a["n"] * b["n"] / n).otherwise(0.0)
+    # Rounding could leave equal values with a tiny spread, so that their range decides.
+    differ = F.least(a["low"], b["low"]) < F.greatest(a["high"], b["high"])
     scored = (
-        rows.withColumn("day", F.explode(days))
-        .withColumn("window_rows", F.count("vibration_ms2").over(before))
-        .withColumn("window_mean", F.avg("vibration_ms2").over(before))
-        .withColumn("window_std", F.stddev_samp("vibration_ms2").over(before))
-        .where((F.col("day") == F.col("own_day")) & (F.col("window_rows") >= min_rows) & (F.col("window_std") > 0))
+        parts.where(~F.col("earlier") & (n >= max(min_rows, 2)) & differ)
+        .withColumn("window_rows", n)
+        .withColumn("window_mean", (a["total"] + b["total"]) / n)
+        .withColumn("window_std", F.sqrt((a["squares"] + b["squares"] + between) / (n - 1)))
         .withColumn("z_score", (F.col("vibration_ms2") - F.col("window_mean")) / F.col("window_std"))
     )
     return scored.where(F.abs("z_score") > threshold).select(

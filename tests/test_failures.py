@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,24 @@ def test_rolling_scores_see_a_small_spread(spark):
     assert [(r.vibration_ms2, r.window_rows) for r in found] == [(5.0, 5)]
 
 
+def test_rolling_scores_of_equal_values_and_of_a_dense_sensor(spark):
+    start = dt.datetime(2024, 1, 1)
+    schema = "sensor_id string, timestamp timestamp, vibration_ms2 double"
+    # Ten equal readings over two days have no spread, so that the last one has no score.
+    level = [("L", start + dt.timedelta(hours=3 * i), 0.1) for i in range(10)] + [("L", start + dt.timedelta(hours=30), 9.0)]
+    assert rolling_vibration_zscores(spark.createDataFrame(level, schema)).isEmpty()
+    dense = spark.range(100_000).select(
+        F.lit("D").alias("sensor_id"),
+        F.timestamp_micros(F.lit(1_704_103_200_000_000) + F.col("id") * 1_000_000).alias("timestamp"),
+        F.when(F.col("id") == 99_999, 50.0).otherwise(F.col("id") % 7).cast("double").alias("vibration_ms2"),
+    )
+    (found,) = rolling_vibration_zscores(dense).collect()
+    window = [float(i % 7) for i in range(99_999 - 86_400, 99_999)]
+    assert found.vibration_ms2 == 50 and found.window_rows == 86_400
+    assert found.window_mean == pytest.approx(statistics.fmean(window))
+    assert found.window_std == pytest.approx(statistics.stdev(window))
+
+
 def test_csv_export_is_in_key_order(spark, tmp_path):
     rows = spark.range(2000).select(F.format_string("%05d", (F.col("id") * 7919) % 2000).alias("k")).repartition(7)
     export_csv(rows, str(tmp_path / "out"), ["k"])
