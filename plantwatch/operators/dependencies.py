@@ -56,46 +56,39 @@ def resolve_chains(links: DataFrame) -> DataFrame:
     cycle for chains that run into one, so it names the connected group;
     ``on_cycle`` marks the members of a cycle itself.
     """
-    roots = links.select(
-        F.col("id").alias("anc"),
-        F.col("parent").isNull().alias("anc_is_root"),
-        F.col("dangling").alias("anc_dangling"),
-    )
-    state = links.select(
-        "id",
-        F.coalesce("parent", "id").alias("anc"),
-        F.when(F.col("parent").isNotNull(), 1).otherwise(0).cast("bigint").alias("dist"),
+    # ``end`` is set as soon as ``anc`` is a root. Such rows take no further part in the
+    # jumps, so that a root with many dependents is joined only once, here.
+    roots = links.where(F.col("parent").isNull()).select(F.col("id").alias("parent"), F.struct("id", "dangling").alias("above"))
+    start = _cut(
+        links.join(roots, "parent", "left").select(
+            "id",
+            F.coalesce("parent", "id").alias("anc"),
+            F.col("parent").isNotNull().cast("bigint").alias("dist"),
+            F.when(F.col("parent").isNull(), F.struct("id", "dangling")).otherwise(F.col("above")).alias("end"),
+        )
     )
-    state = _cut(state)
-    previous = None
-    while True:
-        flagged = state.join(roots, "anc")
-        active = flagged.where(~F.col("anc_is_root")).count()
-        if active == 0 or active == previous:
-            break
-        previous = active
-        t = state.select(
-            F.col("id").alias("anc"), F.col("anc").alias("next_anc"), F.col("dist").alias("more")
+    finished, active, previous = start.where("end is not null"), start.where("end is null"), None
+    while (count := active.count()) and count != previous:
+        previous = count
+        ancestors = finished.unionByName(active).select(
+            F.col("id").alias("anc"), F.col("anc").alias("next"), F.col("dist").alias("more"), F.col("end").alias("next_end")
         )
-        state = _cut(
-            state.join(t, "anc", "left").select(
-                "id",
-                F.coalesce("next_anc", "anc").alias("anc"),
-                (F.col("dist") + F.coalesce("more", F.lit(0))).alias("dist"),
+        moved = _cut(
+            active.join(ancestors, "anc").select(
+                "id", F.col("next").alias("anc"), (F.col("dist") + F.col("more")).alias("dist"), F.col("next_end").alias("end")
             )
         )
-    flagged = state.join(roots, "anc")
-    ends = flagged.where(F.col("anc_is_root")).select(
+        finished, active = finished.unionByName(moved.where("end is not null")), moved.where("end is null")
+    ends = finished.select(
         "id",
-        F.col("anc").alias("root"),
+        F.col("end.id").alias("root"),
         F.col("dist").cast("int").alias("depth"),
-        F.col("anc_dangling").alias("dangling_end"),
+        F.col("end.dangling").alias("dangling_end"),
         F.lit(False).alias("cycle_bound"),
-        F.col("anc").alias("component"),
+        F.col("end.id").alias("component"),
         F.lit(False).alias("on_cycle"),
     )
-    cyclic_ids = flagged.where(~F.col("anc_is_root")).select("id")
-    cyc = _cycle_components(links.join(cyclic_ids, "id"))
+    cyc = _cycle_components(links.join(active.select("id"), "id"))
     looped = cyc.select(
         "id",
         F.lit(None).cast("string").alias("root"),
@@ -201,10 +194,12 @@ def downstream_equipment_counts(registry: DataFrame, silver: DataFrame) -> DataF
             .groupBy(F.col("jump").alias("id"))
             .agg(F.sum("cnt").alias("c_add"), F.sum("faults").alias("f_add"))
         )
-        hop = state.select(F.col("id").alias("jump"), F.col("jump").alias("jump2"))
+        # Only jumps that lead on are looked up: most of a large group's jumps already end at its root.
+        hop = state.where(F.col("jump").isNotNull()).select(F.col("id").alias("jump"), F.col("jump").alias("jump2"))
+        onward = state.join(hop, "jump").select("id", "jump2")
         state = _cut(
             state.join(contrib, "id", "left")
-            .join(hop, "jump", "left")
+            .join(onward, "id", "left")
             .select(
                 "id",
                 F.col("jump2").alias("jump"),
