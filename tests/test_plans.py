@@ -129,6 +129,17 @@ def test_gold_store_one_day_at_a_time(spark, small_dir):
     assert store.current_version() == version
 
 
+def test_gold_store_takes_values_beyond_the_exact_range(spark, small_dir):
+    silver = jobs.silver_table(spark, small_dir).withColumn(
+        "vibration_ms2", F.when(F.dayofmonth("timestamp") == 3, 1e30).otherwise(F.col("vibration_ms2"))
+    )
+    store = incremental.GoldStore(spark, tempfile.mkdtemp(prefix="gold-large-"))
+    ids = incremental.batch_ids(silver)
+    store.merge(silver, ids[::2])
+    store.merge_partials(incremental.GoldStore.daily_partials(silver), ids[1::2])
+    assert_same_rows(_rows(store.summary()), _rows(summaries.equipment_summary(silver)), ordered=True)
+
+
 @pytest.mark.parametrize("sink,job", [
     ("silver_parquet_sink", "silver_table"),
     ("equipment_parquet_sink", "equipment_summary"),
