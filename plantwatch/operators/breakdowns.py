@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plantwatch.functions import normalised, round2, sum_or_null
 from plantwatch.functions import sqltext as _q
 from plantwatch.operators.conform import SILVER_SQL as _SILVER
+from plantwatch.operators.quantiles import counted_values, quantile
 from plantwatch.operators.ranking import dense_rank_within
 from plantwatch.operators.summaries import EQUIPMENT_SUMMARY_SQL
 from plantwatch.schema import NUMERIC_MEASURES
@@ -223,20 +224,15 @@ def approx_distinct_sensors_per_equipment(silver: DataFrame, lg_config_k: int =
     )
 
 
-def approx_vibration_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Median, 90th and 99th percentile of vibration per failure type (actual values)."""
-    v = F.col("vibration_ms2")
-    q = F.percentile_approx(v, [0.5, 0.9, 0.99], accuracy)
+def approx_vibration_quantiles(silver: DataFrame) -> DataFrame:
+    """Readings, median, 90th and 99th percentile of vibration per failure type (actual values)."""
+    found = counted_values(silver, "failure_type", "vibration_ms2").groupBy("failure_type").agg(
+        *(quantile("vibration_ms2", p).alias(f"p{p}") for p in (50, 90, 99))
+    )
+    types = silver.groupBy(F.col("failure_type").alias("type")).agg(F.count("vibration_ms2").alias("readings"))
     return (
-        silver.groupBy("failure_type")
-        .agg(F.count(v).alias("readings"), q.alias("_q"))
-        .select(
-            "failure_type",
-            "readings",
-            F.col("_q")[0].alias("p50"),
-            F.col("_q")[1].alias("p90"),
-            F.col("_q")[2].alias("p99"),
-        )
+        types.join(found, F.col("type").eqNullSafe(F.col("failure_type")), "left")
+        .select(F.col("type").alias("failure_type"), "readings", "p50", "p90", "p99")
         .orderBy(F.col("failure_type").asc_nulls_first())
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantwatch.operators.conform import SILVER_SQL as _SILVER
+from plantwatch.operators.quantiles import counted_values, quantile
 from plantwatch.schema import CATEGORICAL_COLUMNS, NUMERIC_MEASURES, OBSERVATION_COLUMNS
 
 
@@ -89,40 +90,27 @@ def frequencies(df: DataFrame, *keys: str, sort: bool = True) -> DataFrame:
     return out
 
 
-def numeric_summary(silver: DataFrame, columns: list[str] = NUMERIC_MEASURES,
-                    accuracy: int = 100_000) -> DataFrame:
-    """Typed count, mean, sample stddev, min, quartiles and max per column, in one pass.
+def numeric_summary(silver: DataFrame, columns: list[str] = NUMERIC_MEASURES) -> DataFrame:
+    """Typed count, mean, sample stddev, min, quartiles and max per column, in the order of ``columns``.
 
-    Quartiles are actual values of the column (``percentile_approx``, rank error
-    at most count / accuracy, exact on small inputs: the median of 1,2,3,4 is 2).
+    Quartiles are actual values of the column (the median of 1,2,3,4 is 2).
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        x = _c(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"mean{i}"),
-            F.stddev_samp(x).alias(f"sd{i}"),
-            F.min(x).alias(f"min{i}"),
-            F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"),
-            F.max(x).alias(f"max{i}"),
-        ]
-    wide = silver.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").alias("count"),
-            F.col(f"mean{i}").alias("mean"),
-            F.col(f"sd{i}").alias("stddev"),
-            F.col(f"min{i}").alias("min"),
-            F.col(f"q{i}")[0].alias("p25"),
-            F.col(f"q{i}")[1].alias("p50"),
-            F.col(f"q{i}")[2].alias("p75"),
-            F.col(f"max{i}").alias("max"),
-        )
-        for i, c in enumerate(columns)
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    values = silver.select(
+        F.explode(F.array(*(F.struct(F.lit(i).alias("place"), _c(c).cast("double").alias("value")) for i, c in enumerate(columns)))).alias("cell")
+    ).select("cell.*")
+    x, n = F.col("value"), F.col("n")
+    found = counted_values(values, "place", "value").groupBy("place").agg(
+        F.sum("n").alias("count"),
+        F.first("mean").alias("mean"),
+        F.when(F.sum("n") > 1, F.sqrt(F.sum(n * (x - F.col("mean")) ** 2) / (F.sum("n") - 1))).alias("stddev"),
+        F.min(x).alias("min"),
+        *(quantile("value", p).alias(f"p{p}") for p in (25, 50, 75)),
+        F.max(x).alias("max"),
+    )
+    every = silver.sparkSession.createDataFrame(list(enumerate(columns)), "place int, column_name string")
+    return every.join(found, "place", "left").orderBy("place").select(
+        "column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", "stddev", "min", "p25", "p50", "p75", "max"
+    )
 
 
 def categorical_profile(silver: DataFrame, columns: list[str] = CATEGORICAL_COLUMNS) -> DataFrame:
