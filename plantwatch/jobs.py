@@ -26,7 +26,7 @@ from plantwatch.operators import (
     reliability,
     summaries,
 )
-from plantwatch.plans import change_feed, incremental, quality_gate, refresh, trusted
+from plantwatch.plans import change_feed, incremental, quality_gate, refresh, trusted, warehouse
 from plantwatch.plans.publication import Publication
 from plantwatch.plans.workspace import materialize, new_output_root
 from plantwatch.schema import OBSERVATION_COLUMNS
@@ -560,6 +560,15 @@ def gold_change_feed(
     return change_feed.refresh_with_changes(spark, _silver_from_lines(lines), place)
 
 
+def warehouse_star_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Observations loaded into daily facts with equipment and failure type dimensions; the facts with their names.
+
+    In a ``store`` folder the star stays, and later loads keep every member's surrogate key.
+    """
+    place = store or new_output_root(spark, "warehouse_star_load")
+    return warehouse.load_star(spark, read_observations(spark, data_dir), read_registry(spark, data_dir), place)
+
+
 def silver_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver exposed to SQL as the session view sensor_maintenance, queried back."""
     summaries.register_silver_view(_silver(spark, data_dir))
