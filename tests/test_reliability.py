@@ -75,3 +75,12 @@ def test_sensor_reassignment_equals_sql(spark, request, folder):
     found = jobs.sensor_reassignment(spark, folder).collect()
     assert found
     assert_same_rows(found, duck_for(folder).execute(reliability.SENSOR_REASSIGNMENT_SQL).fetchall())
+
+
+def test_rolling_scores_equal_sql_at_looser_limits(spark, odd_dir):
+    """At the usual limits the tables give no rows, so that both are lowered here."""
+    sql = reliability.ROLLING_VIBRATION_ZSCORES_SQL.replace("window_rows >= 5", "window_rows >= 2").replace("> 3\n", "> 0.5\n")
+    want = duck_for(odd_dir).execute(sql).fetchall()
+    silver = jobs.silver_table(spark, odd_dir)
+    assert len(want) > 100
+    assert_same_rows(reliability.rolling_vibration_zscores(silver, min_rows=2, threshold=0.5).collect(), want)
