@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 import shutil
 import tempfile
 
@@ -141,6 +143,32 @@ def test_stream_dedup_across_restarts(spark, small_dir):
     assert_same_rows(_rows(spark.read.parquet(out + "/t")), _rows(obs.union(half).distinct()))
 
 
+def test_appended_rows_are_shuffled_and_sorted_once(spark, small_dir):
+    obs = read_observations(spark, small_dir)
+    for stored in (None, obs):
+        plan = streams.rows_to_append(obs, stored)._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"Exchange ", plan)) == 1
+        assert len(re.findall(r"Sort \[", plan)) == 1
+
+
+def test_appended_rows_keep_nulls_zeros_and_one_copy(spark):
+    """Made-up rows: nulls equal nulls, both zeros are 0.0, and stored rows aren't added again."""
+    schema = "sensor_id string, timestamp timestamp, power_w double"
+    t = dt.datetime(2024, 5, 1)
+    batch = spark.createDataFrame(
+        [(None, None, None)] * 3 + [("a", t, -0.0), ("a", t, 0.0), ("a", None, 1.0), ("b", t, 1.0), ("b", t, 2.0), ("b", t, 2.0)], schema
+    )
+    new = [(None, None, None), ("a", None, 1.0), ("a", t, 0.0), ("b", t, 1.0), ("b", t, 2.0)]
+
+    def appended(stored):
+        return sorted(map(repr, map(tuple, streams.rows_to_append(batch, stored).collect())))
+
+    assert appended(None) == sorted(map(repr, new))
+    stored = spark.createDataFrame([new[0], new[2], new[4], new[4], ("c", t, 5.0)], schema)
+    assert appended(stored) == sorted(map(repr, [new[1], new[3]]))
+    assert appended(batch) == []
+
+
 def test_window_partials_compaction_keeps_results(spark, small_dir):
     out = tempfile.mkdtemp(prefix="compact-")
     land = tempfile.mkdtemp(prefix="compact-land-")
