sensor_reporting_gaps: find the next reading without a self-join

Symptom: Finding gaps moved every reading through the network six times, though only neighbours are compared.
Evidence: Over 1.5 million observations the job wrote 159 MB of shuffle data and read 224 MB, at 366 CPU seconds a GB. Adding the totals of earlier slices shuffled all readings again, and the self-join on positions shuffled them twice.
Fix: The sequence helper now gives the next row's time in the same pass as the position. What slices need from each other is at most two rows per slice, which are broadcast. Helper columns stay out of the shuffle, and hours are computed after sorting.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 493 -> 453 s, shuffle 1.66 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.61 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 2018 -> 1423 s, shuffle 10.13 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 3.65 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 601 -> 434 s, shuffle 1.66 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.61 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -185,20 +185,13 @@ def sensor_reporting_gaps(silver: DataFrame, min_hours: float = 24.0) -> DataFra
         .select("sensor_id", "timestamp")
         .distinct()
     )
-    # Written once: both sides of the (sensor, position) self-join read it.
-    pos = materialize(
-        sequence_index(times, ["sensor_id"], [F.col("timestamp").asc()], "pos"), "sensor_positions"
-    )
-    nxt = pos.select(
-        "sensor_id", (F.col("pos") - 1).alias("pos"), F.col("timestamp").alias("gap_end")
-    )
-    pairs = pos.join(nxt, ["sensor_id", "pos"]).select(
-        "sensor_id",
-        F.col("timestamp").alias("gap_start"),
-        "gap_end",
-        utc_hours_between("gap_end", "timestamp").alias("gap_hours"),
-    )
-    return pairs.where(F.col("gap_hours") > min_hours).orderBy("sensor_id", "gap_start")
+    time = F.col("timestamp")
+    readings = sequence_index(times, ["sensor_id"], [time.asc()], "pos", following={"gap_end": time})
+    pairs = readings.select("sensor_id", time.alias("gap_start"), "gap_end")
+    hours = utc_hours_between("gap_end", "gap_start")
+    # Written once: sorting reads the gaps twice, first for a sample.
+    gaps = materialize(pairs.where(hours > min_hours), "sensor_gaps")
+    return gaps.orderBy("sensor_id", "gap_start").withColumn("gap_hours", hours)
 
 
 def _spread(x: Column, over: WindowSpec) -> Column:

@@ -48,6 +48,30 @@ def test_running_totals_on_one_hot_key(spark):
         assert got[(k, t)] == running[k]
 
 
+def test_next_rows_and_totals_across_slices(spark):
+    """Keys within one slice, keys over many slices and the NULL key; only slices' edges are joined, by broadcast."""
+    rows = [(k, t) for k, n in (("a", 1), ("hot", 900), ("z", 3), (None, 40)) for t in range(0, 2 * n, 2)]
+    df = spark.createDataFrame(rows, "k string, t int")
+    out = running_totals(df, ["k"], [F.col("t").asc()], {"cum": F.col("t")}, 16, {"later": F.col("t")})
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    last = {"a": 0, "hot": 1798, "z": 4, None: 78}
+    want = {(k, t): (t // 2 * (t // 2 + 1), None if t == last[k] else t + 2) for k, t in rows}
+    assert {(r.k, r.t): (r.cum, r.later) for r in out.collect()} == want
+
+
+def test_gaps_of_a_hot_sensor_take_no_join_of_readings(spark, monkeypatch):
+    start = dt.datetime(2024, 1, 1)
+    hours = [h * 30 if h % 3 else h * 30 + 10 for h in range(600)]
+    rows = [("hot", start + dt.timedelta(hours=h)) for h in hours for _ in range(2)] + [("one", start), (None, start), ("hot", None)]
+    plans, write = [], reliability.materialize
+    monkeypatch.setattr(reliability, "materialize", lambda df, label: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, label))
+    found = reliability.sensor_reporting_gaps(spark.createDataFrame(rows, "sensor_id string, timestamp timestamp")).collect()
+    want = [("hot", start + dt.timedelta(hours=a), start + dt.timedelta(hours=b), float(b - a)) for a, b in zip(hours, hours[1:]) if b - a > 24]
+    assert [tuple(r) for r in found] == want
+    assert not any("SortMergeJoin" in plan for plan in plans)
+
+
 def test_streak_and_history_small_case(spark):
     from plantwatch.schema import OBSERVATION_SCHEMA
     from plantwatch.operators.conform import silver_table
