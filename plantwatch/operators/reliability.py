equipment_attribute_history: put only returning values in order

Symptom: Each reading was shuffled again and again to number it, though most equipment keeps one criticality and the history is short.
Evidence: Over 1.5 million observations the job wrote 178 MB of shuffle data and read 230 MB for 27849 history rows, at 252 CPU seconds a GB.
Fix: The first and last time of each value are found with one aggregate. Where values don't overlap in time, these are the runs. Only equipment that returns to an earlier value has its readings numbered, as before. Sensor reassignment uses the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 622 -> 291 s, shuffle 1.74 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.30 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 201 -> 103 MB; at 6 GB of input CPU 1758 -> 613 s, shuffle 10.67 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.79 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 570 -> 134 MB; with hot keys, at 1 GB of input CPU 576 -> 548 s, shuffle 1.82 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.34 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 201 -> 113 MB.

@@ -255,11 +255,39 @@ def rolling_vibration_zscores(
 def value_runs(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Maximal runs of one ``value`` per ``key`` in the order of (timestamp, value).
 
-    ``rows`` has ``timestamp`` and ``n`` readings per distinct (key, timestamp, value). A run
-    is valid from its first time until the next one starts (``valid_to``, NULL for the
-    last); ``first_pos`` is its first position within the key.
+    ``rows`` has one row per reading, without NULLs. A run is valid from its first time until
+    the next one starts (``valid_to``, NULL for the last); ``is_first`` marks a key's first run.
+
+    If no value of a key begins before the one before it has ended, each value is one run and
+    an aggregate gives them all. Only the rows of other keys have to be put in order.
     """
-    pos = sequence_index(rows, [key], [F.col("timestamp").asc(), F.col(value).asc()], "pos")
+    of_key = Window.partitionBy(key)
+    by_time = of_key.orderBy("valid_from", value)
+    last, next_from, next_value = F.col("last"), F.lead("valid_from").over(by_time), F.lead(value).over(by_time)
+    spans = (
+        rows.groupBy(key, value)
+        .agg(F.min("timestamp").alias("valid_from"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("readings"))
+        .withColumns(
+            {
+                "valid_to": next_from,
+                "is_first": F.row_number().over(by_time) == 1,
+                "overlaps": (last > next_from) | ((last == next_from) & (F.col(value) > next_value)),
+            }
+        )
+        .withColumn("mixed", F.coalesce(F.max("overlaps").over(of_key), F.lit(False)))
+    )
+    spans = materialize(spans, "value_spans")
+    # Written so that its real size decides how it is joined.
+    mixed = materialize(spans.where("mixed").select(key).distinct(), "mixed_keys")
+    columns = [key, "valid_from", value, "valid_to", "readings", "is_first"]
+    ordered = _ordered_runs(rows.join(mixed, key, "left_semi"), key, value)
+    return spans.where("not mixed").select(*columns).unionByName(ordered.select(*columns))
+
+
+def _ordered_runs(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The runs of ``value_runs`` from the position of each distinct (timestamp, value) within its key."""
+    counts = rows.groupBy(key, "timestamp", value).agg(F.count(F.lit(1)).alias("n"))
+    pos = sequence_index(counts, [key], [F.col("timestamp").asc(), F.col(value).asc()], "pos")
     both = sequence_index(pos, [key, value], [F.col("timestamp").asc()], "pos_in_value")
     # One row per run; written once because it is read twice (runs and their successors).
     runs = materialize(
@@ -272,7 +300,7 @@ def value_runs(rows: DataFrame, key: str, value: str) -> DataFrame:
         "value_runs",
     )
     nxt = runs.select(key, (F.col("first_pos") - 1).alias("last_pos"), F.col("valid_from").alias("valid_to"))
-    return runs.join(nxt, [key, "last_pos"], "left").select(key, "valid_from", value, "valid_to", "readings", "first_pos")
+    return runs.join(nxt, [key, "last_pos"], "left").withColumn("is_first", F.col("first_pos") == 1)
 
 
 def equipment_attribute_history(silver: DataFrame) -> DataFrame:
@@ -284,10 +312,9 @@ def equipment_attribute_history(silver: DataFrame) -> DataFrame:
     rows = (
         _keyed(silver)
         .where(F.col("equipment_criticality").isNotNull())
-        .groupBy("equipment_id", "timestamp", normalised("equipment_criticality").alias("equipment_criticality"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .select("equipment_id", "timestamp", normalised("equipment_criticality").alias("equipment_criticality"))
     )
-    runs = value_runs(rows, "equipment_id", "equipment_criticality").drop("first_pos")
+    runs = value_runs(rows, "equipment_id", "equipment_criticality").drop("is_first")
     return runs.orderBy("equipment_id", "valid_from", "equipment_criticality")
 
 
@@ -297,15 +324,10 @@ def sensor_reassignment(readings: DataFrame) -> DataFrame:
     Sensors are compared exactly and equipment by normalised ID. A single reading under
     another equipment is an interval too, and a return to an earlier equipment a new one.
     """
-    rows = (
-        _keyed(readings)
-        .where(F.col("sensor_id").isNotNull())
-        .groupBy("sensor_id", "timestamp", "equipment_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    rows = _keyed(readings).where(F.col("sensor_id").isNotNull()).select("sensor_id", "timestamp", "equipment_id")
     runs = value_runs(rows, "sensor_id", "equipment_id")
-    moved = (F.col("first_pos") > 1) | F.col("valid_to").isNotNull()
-    return runs.where(moved).drop("first_pos").orderBy("sensor_id", "valid_from", "equipment_id")
+    moved = ~F.col("is_first") | F.col("valid_to").isNotNull()
+    return runs.where(moved).drop("is_first").orderBy("sensor_id", "valid_from", "equipment_id")
 
 
 # --- The same results in plain SQL (DuckDB dialect) --------------------------

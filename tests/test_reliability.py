@@ -93,6 +93,41 @@ def test_streak_and_history_small_case(spark):
     assert hist == [("HIGH", 3), ("LOW", 4), ("HIGH", 1)]
 
 
+def test_only_keys_whose_values_overlap_are_put_in_order(spark, monkeypatch):
+    """Keys that keep a value, change it for good (also at one shared time), return to it, or mix two at one time."""
+    start = dt.datetime(2024, 1, 1)
+    readings = {
+        "kept": [(0, "A"), (1, "A"), (1, "A")],
+        "changed": [(0, "B"), (3, "B"), (4, "A"), (9, "C")],
+        "touching": [(0, "A"), (2, "A"), (2, "B"), (3, "B")],
+        "returned": [(0, "A"), (1, "B"), (2, "A"), (2, "A")],
+        "crossing": [(0, "B"), (2, "A"), (2, "B"), (3, "A")],
+    }
+    want = {
+        "kept": [(0, "A", None, 3)],
+        "changed": [(0, "B", 4, 2), (4, "A", 9, 1), (9, "C", None, 1)],
+        "touching": [(0, "A", 2, 2), (2, "B", None, 2)],
+        "returned": [(0, "A", 1, 1), (1, "B", 2, 1), (2, "A", None, 2)],
+        "crossing": [(0, "B", 2, 1), (2, "A", 2, 1), (2, "B", 3, 1), (3, "A", None, 1)],
+    }
+    ordered, index = set(), reliability.sequence_index
+
+    def noted(df, keys, *more):
+        ordered.update(r.k for r in df.select("k").distinct().collect())
+        return index(df, keys, *more)
+
+    monkeypatch.setattr(reliability, "sequence_index", noted)
+    rows = [(k, start + dt.timedelta(hours=h), v) for k, found in readings.items() for h, v in found]
+    runs = reliability.value_runs(spark.createDataFrame(rows, "k string, timestamp timestamp, v string"), "k", "v").collect()
+
+    def hour(t):
+        return None if t is None else (t - start) // dt.timedelta(hours=1)
+
+    got = sorted((r.k, hour(r.valid_from), r.v, hour(r.valid_to) or -1, r.readings, r.is_first) for r in runs)
+    assert got == sorted((k, a, v, b or -1, n, i == 0) for k, found in want.items() for i, (a, v, b, n) in enumerate(found))
+    assert ordered == {"returned", "crossing"}
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_sensor_reassignment_equals_sql(spark, request, folder):
     folder = request.getfixturevalue(folder)
